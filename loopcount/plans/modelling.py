@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopcount.operators import aggregates, clusters, evaluation, features, models, network
-from loopcount.session import scratch_path
+from loopcount.session import checkpoint_dir, scratch_path
 from loopcount.sources.tables import (
     read_local_events,
     read_public_holidays,
@@ -59,9 +59,20 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_matrix(spark, data_dir)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a wide intermediate table into the session's checkpoint folder.
+
+    The feature matrix sits on a long lineage (windows, joins, clusters,
+    network); cutting it here keeps later plans small and lets a lost
+    executor recompute from the checkpoint instead of from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input: categorical codes learned on the training period, numbers with NULL as 0."""
-    feats = _feature_matrix(spark, data_dir)
+    feats = _materialized(_feature_matrix(spark, data_dir))
     train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
     return features.encode_features(feats, train)
 
@@ -72,9 +83,9 @@ def _selected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir))
+    feats = _materialized(_feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir)))
     train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
-    return features.encode_features(feats, train).persist()
+    return _materialized(features.encode_features(feats, train))
 
 
 def train_models(spark: SparkSession, data_dir: str, params: models.GBTParams | None = None) -> DataFrame:
