@@ -30,11 +30,16 @@ def site_day_hours(volumes: DataFrame) -> DataFrame:
     """Per site-day: the 24 hourly sums over all rows, usual region, detectors.
 
     Columns site_id, date, h00..h23 (long), region, detector_count.
+
+    One hash aggregate with map-side combining and a single shuffle on
+    (site, date). The detector count is the size of the site-day's detector
+    set, which is bounded by the site's physical detectors; a distinct count
+    would add a second shuffle keyed by detector.
     """
     return volumes.groupBy("site_id", "date").agg(
         *[F.expr(f"sum({hour_sum_sql(h)})").alias(HOUR_COLS[h]) for h in range(HOURS_PER_DAY)],
         most_frequent(F.col("region")).alias("region"),
-        F.count_distinct("detector").cast("int").alias("detector_count"),
+        F.size(F.collect_set("detector")).cast("int").alias("detector_count"),
     )
 
 
@@ -66,8 +71,17 @@ def hourly_volumes(volumes: DataFrame) -> DataFrame:
     96 readings. The usual region is weighted by readings: records are first
     reduced per region, then the region with most readings wins, ties to the
     smallest string.
+
+    Both reductions are keyed by (site, date, ...), so the wide rows are
+    hash-partitioned on (site, date) once, before the 24-fold expansion: one
+    shuffle of the input rows instead of two of the hourly records. A
+    site-day's rows are bounded by the site's detectors.
     """
+    from loopcount.functions.columns import SLOT_COLUMNS
+
     records = (volumes
+               .select("site_id", "date", "detector", "region", *SLOT_COLUMNS)
+               .repartition("site_id", "date")
                .select("site_id", "date", "detector", "region", F.inline(hour_records()))
                .where(F.col("n") > 0))
     keys = ["site_id", "date", "hour", "detector"]
@@ -98,7 +112,7 @@ def site_dimension(volumes: DataFrame, existing_sites: DataFrame | None = None)
     """
     dim = volumes.groupBy("site_id").agg(
         most_frequent(F.col("region")).alias("region"),
-        F.count_distinct("detector").cast("int").alias("detector_count"),
+        F.size(F.collect_set("detector")).cast("int").alias("detector_count"),
         F.min("date").alias("first_seen"),
         F.max("date").alias("last_seen"),
     )

@@ -165,7 +165,7 @@ def interval_bounds(predicted: Column, lower_q: Column | None = None,
 
 def residual_quantiles(history: DataFrame, by: list[str], low: float = 0.1,
                        high: float = 0.9, min_rows: int = 20) -> DataFrame:
-    """Quantiles of actual / predicted per group, the quantile-model stand-in.
+    """Quantiles of actual / predicted per group, used in place of quantile models.
 
     Gradient-boosted trees in Spark fit no quantile loss, so the P10/P90
     bounds come from the empirical ratio of actual to predicted over past

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that the tests run on DuckDB.
+"""Shared pieces of the SQL statements that state each job's result; the tests run them on DuckDB.
 
 Each job module keeps its own full query text next to its code; these are the
 common table expressions those texts start from, written against the stored

@@ -109,9 +109,9 @@ def integrity_checks(volumes: DataFrame, manifest: DataFrame, sites: DataFrame,
 def read_volumes_csv(spark: SparkSession, paths) -> DataFrame:
     """Plain daily CSV files with the fixed schema, by position, plus their file name.
 
-    The header line is skipped, not trusted: columns are typed by position,
-    as the load contract says. Use ``header_ok_files`` first to drop files
-    with a wrong header.
+    The header line is skipped, not trusted: columns are typed by position.
+    Files with a wrong header are dropped beforehand with
+    ``archives.header_checks`` on the delivery listing.
     """
     df = (spark.read.schema(CSV_SCHEMA).option("header", True).option("enforceSchema", True)
           .option("mode", "PERMISSIVE").csv(paths))
