@@ -182,8 +182,10 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         _selected_sites(spark, data_dir), "site_id", "left_semi")
     history = (daily.groupBy("site_id")
                .agg(F.max("date").alias("last_date"),
-                    F.slice(F.transform(F.array_sort(F.collect_list(F.struct("date", "total_volume"))),
-                                        lambda x: x["total_volume"].cast("double")), -56, 56).alias("hist")))
+                    F.transform(F.array_sort(F.collect_list(F.struct("date", "total_volume"))),
+                                lambda x: x["total_volume"].cast("double")).alias("all_hist"))
+               .select("site_id", "last_date",
+                       F.slice("all_hist", F.greatest(F.size("all_hist") - 55, F.lit(1)), 56).alias("hist")))
     feats = _feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir))
     last = feats.groupBy("site_id").agg(F.max_by(F.struct(*feats.columns), "date").alias("r")).select("r.*")
     train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
