@@ -46,13 +46,17 @@ PROFILE_COSINE_SQL = (
 )
 
 
-def network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation network (edges with Pearson, cosine and lag) from the volume table."""
+def network_edges(spark: SparkSession, data_dir: str, with_lag: bool = True) -> DataFrame:
+    """The correlation network (edges with Pearson, cosine and lag) from the volume table.
+
+    Graph measures use only Pearson and cosine, so they skip the intraday lag
+    (and the per-site slot series it needs) with ``with_lag=False``.
+    """
     volumes = read_volumes(spark, data_dir)
     daily = aggregates.daily_volumes(volumes)
     corr = network.daily_correlation(daily)
     profiles = aggregates.hourly_profile(volumes)
-    series = network.slot_series(volumes)
+    series = network.slot_series(volumes) if with_lag else None
     return network.correlation_network(corr, profiles, series)
 
 
@@ -73,17 +77,17 @@ def lag_xcorr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree, weighted degree and centrality of each network node."""
-    return network.graph_degree(network_edges(spark, data_dir))
+    return network.graph_degree(network_edges(spark, data_dir, with_lag=False))
 
 
 def clustering_coeff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local clustering coefficient of each network node."""
-    return network.clustering_coeff(network_edges(spark, data_dir))
+    return network.clustering_coeff(network_edges(spark, data_dir, with_lag=False))
 
 
 def site_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-node graph measures of the site network."""
-    return network.site_graph_features(network_edges(spark, data_dir))
+    return network.site_graph_features(network_edges(spark, data_dir, with_lag=False))
 
 
 def top_pairs(spark: SparkSession, data_dir: str, site_id: int = 4321, min_pearson: float = 0.5,
@@ -106,6 +110,6 @@ def correlation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network pair's correlation strength label."""
-    edges = network_edges(spark, data_dir)
+    edges = network_edges(spark, data_dir, with_lag=False)
     return edges.select("site_a", "site_b", "pearson_daily",
                         pearson_strength(F.col("pearson_daily")).alias("strength"))
