@@ -201,3 +201,19 @@ def test_rolling_cv_folds_cover_rows(spark):
     for f in range(1, 5):
         assert counts[(f, "test")] == t
         assert counts[(f, "train")] == n - (5 - f) * t
+
+
+def test_lag_xcorr_on_wide_rows(spark):
+    # made-up counts: site 2 repeats site 1 three quarter-hours later
+    rng = np.random.default_rng(5)
+    series = rng.integers(0, 200, size=96 * 4 + 3)
+    rows = []
+    for k in range(4):
+        day = D1 + dt.timedelta(days=k)
+        a = [int(x) for x in series[3 + 96 * k: 3 + 96 * (k + 1)]]
+        b = [int(x) for x in series[96 * k: 96 * (k + 1)]]
+        rows += [(1, day, 1, "A", a), (2, day, 1, "A", b)]
+    volumes = wide(spark, rows)
+    pairs = spark.createDataFrame([(1, 2)], "site_a long, site_b long")
+    out = network.lag_xcorr(pairs, network.slot_series(volumes)).collect()[0]
+    assert out["lag_minutes"] == -45 and out["b_follows_a_minutes"] == 45
