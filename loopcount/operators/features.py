@@ -325,8 +325,24 @@ def build_features(daily: DataFrame, clusters: DataFrame, neighbors: DataFrame,
     return out
 
 
-def encode_features(features: DataFrame, train: DataFrame,
-                    categorical=CATEGORICAL_FEATURES, numeric=NUMERIC_FEATURES) -> DataFrame:
+def category_vocabularies(train: DataFrame, categorical=CATEGORICAL_FEATURES) -> dict[str, list[str]]:
+    """Sorted category values of the training rows, one small list per column.
+
+    A handful of distinct values per column, collected once so that repeated
+    encodings (such as forecast steps) need no further jobs.
+    """
+    def train_cat(c: str) -> Column:
+        if c in train.columns:
+            return F.coalesce(F.col(c).cast("string"), F.lit("missing"))
+        return F.lit("missing")
+
+    row = train.agg(*[F.array_sort(F.collect_set(train_cat(c))).alias(c) for c in categorical]).first()
+    return {c: list(row[c] or []) for c in categorical}
+
+
+def encode_features(features: DataFrame, train: DataFrame | None,
+                    categorical=CATEGORICAL_FEATURES, numeric=NUMERIC_FEATURES,
+                    vocabularies: dict[str, list[str]] | None = None) -> DataFrame:
     """Model input: categories as ordinal codes learned on ``train``, numbers with NULL as 0.
 
     Categories are compared as strings (NULL as 'missing'); codes follow the
@@ -346,7 +362,10 @@ def encode_features(features: DataFrame, train: DataFrame,
 
     cols = []
     for c in categorical:
-        vocab = train.agg(F.array_sort(F.collect_set(train_cat(c)))).scalar()
+        if vocabularies is not None:
+            vocab = F.array(*[F.lit(v) for v in vocabularies[c]]).cast("array<string>")
+        else:
+            vocab = train.agg(F.array_sort(F.collect_set(train_cat(c)))).scalar()
         cols.append((F.array_position(vocab, as_cat(c)) - 1).cast("int").alias(c))
     for c in numeric:
         if c == "cluster_id":

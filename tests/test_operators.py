@@ -217,3 +217,16 @@ def test_lag_xcorr_on_wide_rows(spark):
     pairs = spark.createDataFrame([(1, 2)], "site_a long, site_b long")
     out = network.lag_xcorr(pairs, network.slot_series(volumes)).collect()[0]
     assert out["lag_minutes"] == -45 and out["b_follows_a_minutes"] == 45
+
+
+def test_encode_with_precomputed_vocabularies(spark):
+    feats = spark.createDataFrame(
+        [(1, D1, 5, "B", 1, 2, 1, 3.0), (1, D1, 6, None, 2, 2, 1, None), (2, D1, 7, "Z", 3, 2, 1, 1.0)],
+        "site_id long, date date, total_volume long, region string, day_of_week int, month int, "
+        "quarter int, lag_1 double")
+    train = feats.where(F.col("region").isNull() | (F.col("region") == "B"))
+    a = features.encode_features(feats, train).orderBy("total_volume").collect()
+    b = features.encode_features(feats, None, vocabularies=features.category_vocabularies(train)) \
+        .orderBy("total_volume").collect()
+    assert a == b
+    assert [r["region"] for r in a] == [0, 1, -1]   # 'B', NULL as 'missing', unseen 'Z'
