@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects. Wide rows have 103 columns, so whole-stage codegen
 # needs a field limit above that; times carry no zone, so the session runs in UTC.
@@ -44,35 +44,33 @@ def build_session(master: str | None = None, app_name: str = "loopcount",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only a local
-    session without that setting gets a fresh folder of its own, which is
-    then stored in the session so that later calls agree.
+    Read from ``spark.checkpoint.dir`` as the cluster sets it; Spark itself then
+    checkpoints there. A local session without that setting gets a fresh folder
+    of its own, the same one on every call.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder there")
-    folder = tempfile.mkdtemp(prefix="loopcount-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="loopcount-ckpt-")
+        context.setCheckpointDir(_local_folders[context.applicationId])
+    return _local_folders[context.applicationId]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the checkpoint folder for an intermediate table."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
+    return f"{checkpoint_dir(spark)}/{name}-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, stored in the shared checkpoint folder and read from there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
-_counter = _count()
+#: Folder of each local session that has no ``spark.checkpoint.dir``, by application id.
+_local_folders: dict[str, str] = {}
