@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loopcount.session import cut_lineage
 
-STRENGTH = 1000.0
+STRENGTH = 300.0
 ADDED = 0.1
 BLOCK_BYTES = 16 << 20
 

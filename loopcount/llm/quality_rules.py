@@ -11,7 +11,8 @@ chance of error among all rules and strata (Bonferroni), so that with probabilit
 Levels are tested from the most lenient down and stop at the first that fails. Of the
 certified cutoffs the one is taken that best separates bad from good documents; a rule that
 does not separate them rejects nothing. A stratum with too few labelled documents to
-certify anything is subject to the fixed checks alone.
+certify anything is subject to the fixed checks alone. As a cutoff does the same anywhere
+between two levels that occur, it is put halfway between them.
 """
 
 from __future__ import annotations
@@ -88,8 +89,9 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
     # A cutoff at this level rejects what lies above it. At most 101 rows per window.
     of_rule = Window.partitionBy("stratum", "rule")
     above = of_rule.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    next_level = F.lag("level", 1, LEVELS).over(of_rule.orderBy(F.desc("level")))
     tests = counted.select(
-        "stratum", "rule", "level",
+        "stratum", "rule", F.floor((F.col("level") + next_level) / 2).cast("int").alias("level"),
         F.sum("good").over(of_rule).alias("n_good"), F.sum("bad").over(of_rule).alias("n_bad"),
         F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
         F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"))
