@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,12 @@ OPEN_SEQUENCES = 512
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Distinct words whose tokens a task remembers; then it starts to collect anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+END_MARKS = b".,;:!?)"
+
+#: Documents tokenised at a time.
+TOGETHER = 200
 
 PIECE_SCHEMA = ("piece int, start long, length long, tokens binary, "
                 "sequence_id long, offset long")
@@ -36,8 +42,9 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Token ids of whole texts, little-endian 32-bit, by way of their distinct words.
 
-    For tokenizers that drop white space and never join characters across it: a text's ids
-    are then those of its words in a row, and a word seen before need not be split again.
+    For tokenizers that drop white space and never join characters across it, nor a letter
+    and the mark after it: a text's ids are then those of its words in a row, and what was
+    seen before need not be split again.
     """
 
     def __init__(self, path: str):
@@ -45,27 +52,38 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        letters = [self.tokenizer.encode(" ".join(s), add_special_tokens=False).ids
+                   for s in (ascii_uppercase, ascii_lowercase)]
+        self.ignores_case = letters[0] == letters[1]
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         """Encode words in one call and cut the ids at the word borders."""
-        encoded = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True,
-                                        add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4")
-        owner = np.array(encoded.word_ids, dtype=np.int64)
-        cuts = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
-        data = ids.tobytes()
-        self.known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").encode("utf-8", "replace").split()
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            if new:
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+        marked = {}
+        for word in words:
+            stem = word.rstrip(END_MARKS)
+            if stem != word and stem.decode()[-1:].isalpha():
+                marked[word] = stem, word[len(stem):]
+        new = [w for w in (words - marked.keys()).union(*marked.values()) if w not in self.known]
+        plain = [w.decode() for w in new]
+        encoded = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        begins = np.array([begin for begin, _ in encoded.offsets], dtype=np.int64)
+        ends = np.cumsum([0, *(len(w) + 1 for w in plain)])
+        cuts = (np.searchsorted(begins, ends) * 4).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in marked.items())
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [(text or "").encode("utf-8", "replace") for text in texts]
+        split = [(text.lower() if self.ignores_case else text).split() for text in split]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        found = [list(map(self.known.get, words)) for words in split]
+        self.learn({w for words, ids in zip(split, found) if None in ids
+                    for w, known in zip(words, ids) if known is None})
+        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids)
+                for words, ids in zip(split, found)]
 
 
 class OpenSequences:
@@ -131,18 +149,16 @@ def pack(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENC
 
         for batch in batches:
             types[0] = batch.column(0).type
-            rows = []
-            texts = (value.as_py() for value in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), size * 4)):
-                    tokens = ids[at:at + size * 4]
-                    length = len(tokens) // 4
-                    rows.append((doc_id, piece, at // 4, length, tokens, *bins.place(length)))
-                    if len(rows) == 2000:
-                        yield as_batch(rows)
-                        rows = []
-            if rows:
+            for first in range(0, len(batch), TOGETHER):
+                part = batch.slice(first, TOGETHER)
+                rows = []
+                texts = words.encode(part.column(1).to_pylist())
+                for doc_id, ids in zip(part.column(0).to_pylist(), texts):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), size * 4)):
+                        tokens = ids[at:at + size * 4]
+                        length = len(tokens) // 4
+                        rows.append((doc_id, piece, at // 4, length, tokens, *bins.place(length)))
                 yield as_batch(rows)
 
     return documents.select("doc_id", F.col("text")).mapInArrow(
