@@ -22,8 +22,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopcount.session import cut_lineage
-
 STRENGTH = 300.0
 ADDED = 0.1
 BLOCK_BYTES = 16 << 20
@@ -63,6 +61,25 @@ class Block:
         return np.bincount(place, np.tile(weight, 2), len(self.distinct)).astype(np.int64)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, stored byte place by byte place: leading bytes hardly change from one
+    to the next, so that the shuffle's compression removes them."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _widened(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}" if n else "u1").astype(np.int64)
+
+
 def _ask(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     block = Block(rows["text"])
     counts = block.counts(rows["learnt"].to_numpy())
@@ -70,13 +87,14 @@ def _ask(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     cuts = [0, *np.searchsorted(block.distinct, borders).tolist(), len(counts)]
     return pd.DataFrame({
         "block": rows["block"].iloc[0], "range": np.arange(ranges),
-        "hashes": [block.distinct[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-        "counts": [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        "hashes": [_packed(block.distinct[a:b]) for a, b in zip(cuts, cuts[1:])],
+        "counts": [_narrow(counts[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), np.int64)
+    sizes = [len(h) // 8 for h in rows["hashes"]]
+    hashes = np.concatenate([_unpacked(h) for h in rows["hashes"]])
+    counts = np.concatenate([_widened(c, n) for c, n in zip(rows["counts"], sizes)])
     order = np.argsort(hashes)
     ranked = hashes[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
@@ -84,13 +102,13 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     totals = np.empty(len(hashes), dtype=np.int64)
     totals[order] = np.repeat(sums, np.diff(np.append(first, len(ranked))))
     words = sums[ranked[first] & np.uint64(1) == 0]
-    cuts = np.cumsum([0, *(len(h) // 8 for h in rows["hashes"])])
+    cuts = np.cumsum([0, *sizes])
     known = np.zeros(len(rows), dtype=np.int64)
     tokens = known.copy()
     known[0], tokens[0] = (words > 0).sum(), words.sum()
     return pd.DataFrame({
-        "block": rows["block"], "range": rows["range"], "known": known, "tokens": tokens,
-        "counts": [totals[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        "block": rows["block"], "range": rows["range"], "size": sizes, "known": known, "tokens": tokens,
+        "counts": [_narrow(totals[a:b]) for a, b in zip(cuts, cuts[1:])]})
 
 
 def score_texts(documents: DataFrame, learnt: Column, strength: float = STRENGTH,
@@ -109,18 +127,21 @@ def score_texts(documents: DataFrame, learnt: Column, strength: float = STRENGTH
     dealt = documents.select(
         "doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"),
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
-    answers = cut_lineage(
+    answers = (
         dealt.groupBy("block")
         .applyInPandas(lambda rows: _ask(rows, blocks),
                        "block long, range long, hashes binary, counts binary")
         .groupBy("range")
-        .applyInPandas(_add_up, "block long, range long, known long, tokens long, counts binary"))
-    totals = answers.agg(F.sum("known"), F.sum("tokens")).first()
-    known, tokens = totals[0] or 0, totals[1] or 0
+        .applyInPandas(_add_up, "block long, range long, size long, known long, tokens long, counts binary"))
+    # All in one query, so that the dealt documents are shuffled once and read twice.
+    totals = [answers.agg(F.sum(c)).scalar().alias(f"all_{c}") for c in ("known", "tokens")]
+    answers = answers.select("block", "range", "size", "counts", *totals)
 
     def score(rows: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["text"])
-        counts = np.frombuffer(b"".join(answer.sort_values("range")["counts"]), np.int64)
+        answer = answer.sort_values("range")
+        counts = np.concatenate([_widened(c, n) for c, n in zip(answer["counts"], answer["size"])])
+        known, tokens = int(answer["all_known"].iloc[0]), int(answer["all_tokens"].iloc[0])
         word, pair = counts[block.word], counts[block.pair]
         before = np.roll(word, 1)
         starts = np.cumsum(block.sizes) - block.sizes
