@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 
 STRENGTH = 300.0
 ADDED = 0.1
-BLOCK_BYTES = 16 << 20
+
+#: Text in a block at most, on average; small corpora are dealt to all partitions as long as
+#: each block still has the second amount.
+BLOCK_BYTES = 8 << 20
+LEAST_BYTES = 1 << 20
 
 END_OF_TEXT = np.uint64(2)
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -123,7 +127,7 @@ def score_texts(documents: DataFrame, learnt: Column, strength: float = STRENGTH
     """
     bytes_all = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(2 * partitions, bytes_all // block_bytes + 1)
+    blocks = max(2, bytes_all // block_bytes + 1, min(partitions, bytes_all // LEAST_BYTES))
     dealt = documents.select(
         "doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"),
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
