@@ -72,16 +72,16 @@ def hourly_volumes(volumes: DataFrame) -> DataFrame:
     reduced per region, then the region with most readings wins, ties to the
     smallest string.
 
-    Both reductions are keyed by (site, date, ...), so the wide rows are
-    hash-partitioned on (site, date) once, before the 24-fold expansion: one
-    shuffle of the input rows instead of two of the hourly records. A
-    site-day's rows are bounded by the site's detectors.
+    Both reductions are keyed by (site, date, detector, ...), so the wide rows are
+    hash-partitioned on these once, before the 24-fold expansion: one
+    shuffle of the input rows instead of two of the hourly records, and
+    a site with very many detectors spreads over all tasks.
     """
     from loopcount.functions.columns import SLOT_COLUMNS
 
     records = (volumes
                .select("site_id", "date", "detector", "region", *SLOT_COLUMNS)
-               .repartition("site_id", "date")
+               .repartition("site_id", "date", "detector")
                .select("site_id", "date", "detector", "region", F.inline(hour_records()))
                .where(F.col("n") > 0))
     keys = ["site_id", "date", "hour", "detector"]
@@ -153,13 +153,12 @@ def detector_health(volumes: DataFrame) -> DataFrame:
     below 0.5; the test is done on exact integer sums,
     4 * (n * sum(x^2) - sum(x)^2) < n^2, so no rounding can flip it.
 
-    Per-row statistics are projected first, the rows are hash-partitioned on
-    (site, date) once, and both reductions run on that partitioning.
+    Per-row statistics are reduced per detector before they are shuffled, then per
+    site-day, so that a site with very many detectors never fills one task.
     """
     stats = (volumes
              .select("site_id", "date", "detector", *slot_stats())
-             .where(F.col("n") > 0)
-             .repartition("site_id", "date"))
+             .where(F.col("n") > 0))
     per_detector = stats.groupBy("site_id", "date", "detector").agg(
         F.sum("n").alias("n"), F.sum("z").alias("z"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
     stuck = (F.lit(4) * (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1"))

@@ -75,11 +75,30 @@ def current_site_metrics(forecasts: DataFrame, model_runs: DataFrame) -> DataFra
     return site_metrics(forecasts.where(F.col("model_id") == model)).drop("model_id")
 
 
-def model_site_metrics(forecasts: DataFrame, model_runs: DataFrame, limit: int = 500) -> DataFrame:
-    """Per-site errors of the current model by MAE (NULLs last, then site), first ``limit``."""
+def interval_coverage(forecasts: DataFrame) -> DataFrame:
+    """Per model and horizon: how often the actual fell inside, below or above the bounds.
+
+    Counts rows with an actual and both bounds; ``mean_width`` is the bounds' mean distance.
+    """
+    low, high, seen = (F.col(c).cast("double") for c in
+                       ("prediction_lower", "prediction_upper", "actual_volume"))
+    known = seen.isNotNull() & ~F.isnan(F.coalesce(low, F.lit(float("nan")))) \
+        & ~F.isnan(F.coalesce(high, F.lit(float("nan"))))
+
+    def share(condition):
+        return F.avg(F.when(condition, 1.0).otherwise(0.0))
+
+    return forecasts.where(known).groupBy("model_id", "horizon_days").agg(
+        F.count("*").alias("n"), share((low <= seen) & (seen <= high)).alias("inside"),
+        share(seen < low).alias("below"), share(seen > high).alias("above"),
+        F.avg(high - low).alias("mean_width"))
+
+
+def model_site_metrics(forecasts: DataFrame, model_runs: DataFrame, limit: int | None = 500) -> DataFrame:
+    """Per-site errors of the current model by MAE (NULLs last, then site), first ``limit`` or all."""
     m = current_site_metrics(forecasts, model_runs)
     order = [F.col("mae").asc_nulls_last(), F.col("site_id").asc()]
-    top = m.orderBy(*order).limit(limit)
+    top = m if limit is None else m.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       "site_id", "mae", "rmse", "mape", "n_test_days")
 
@@ -178,7 +197,8 @@ def sites_geojson(sites: DataFrame) -> DataFrame:
         F.lit("Feature").alias("type"),
         F.struct(F.lit("Point").alias("type"),
                  F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
-        F.struct("site_id", "region", F.col("intersection_name").alias("name")).alias("properties")))
+        F.struct("site_id", "region", F.col("intersection_name").alias("name")).alias("properties")),
+        {"ignoreNullFields": "false"})
     return (sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
             .select("site_id", feature.alias("feature")))
 

@@ -130,11 +130,12 @@ def rolling_cv_folds(daily: DataFrame, n_folds: int = 4, min_rows: int = 120) ->
 
 
 def select_sites(daily: DataFrame, min_days: int = 365, max_zero_pct: float = 0.10,
-                 top: int = 500) -> DataFrame:
+                 top: int | None = None) -> DataFrame:
     """Sites worth modelling: long history, few zero days, volume not in the bottom quarter.
 
     The 25th percentile is exact (linear interpolation) over the qualifying
-    sites' mean volumes; the ranking is by days x mean volume, a top-k report.
+    sites' mean volumes; sites are ranked by days x mean volume. All are returned
+    unless ``top`` asks for the first few only.
     """
     stats = daily.groupBy("site_id").agg(
         F.count("*").alias("data_days"),
@@ -144,7 +145,7 @@ def select_sites(daily: DataFrame, min_days: int = 365, max_zero_pct: float = 0.
     p25 = cand.agg(F.percentile("avg_volume", 0.25)).scalar()
     kept = cand.where(F.col("avg_volume") >= p25)
     score = F.col("data_days") * F.col("avg_volume")
-    top_rows = kept.orderBy(score.desc(), "site_id").limit(top)
+    top_rows = kept if top is None else kept.orderBy(score.desc(), "site_id").limit(top)
     w = Window.orderBy(score.desc(), "site_id")
     return top_rows.select("site_id", F.row_number().over(w).cast("int").alias("rank"),
                            "data_days", "avg_volume", "zero_pct")
@@ -169,15 +170,16 @@ def residual_quantiles(history: DataFrame, by: list[str], low: float = 0.1,
 
     Gradient-boosted trees in Spark fit no quantile loss, so the P10/P90
     bounds come from the empirical ratio of actual to predicted over past
-    forecasts; groups with fewer than ``min_rows`` rows give no ratio (the
-    fixed fallback then applies).
+    forecasts; groups with fewer than ``min_rows`` rows get the ratios pooled
+    over all groups.
     """
     ok = history.where((F.col("predicted") > 0) & F.col("actual").isNotNull())
     q = ok.groupBy(*by).agg(
         F.percentile(F.col("actual") / F.col("predicted"), F.array(F.lit(low), F.lit(high))).alias("q"),
         F.count("*").alias("n"))
-    return q.where(F.col("n") >= min_rows).select(*by, F.col("q")[0].alias("ratio_lo"),
-                                                  F.col("q")[1].alias("ratio_hi"))
+    pooled = ok.agg(F.percentile_approx(F.col("actual") / F.col("predicted"), [low, high])).scalar()
+    q = q.withColumn("q", F.when(F.col("n") >= min_rows, F.col("q")).otherwise(pooled))
+    return q.select(*by, F.col("q")[0].alias("ratio_lo"), F.col("q")[1].alias("ratio_hi"))
 
 
 def prediction_interval(predictions: DataFrame, ratios: DataFrame | None, by: list[str]) -> DataFrame:

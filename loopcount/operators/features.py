@@ -265,12 +265,10 @@ def build_features(daily: DataFrame, clusters: DataFrame, neighbors: DataFrame,
                    start_date=None, end_date=None, sites: DataFrame | None = None) -> DataFrame:
     """The full feature matrix, one row per site-day that has a 28-row lag.
 
-    Site and date filters apply after the windows, so lags still see the
-    history before the start date. Site windows share one specification;
+    Site and date filters apply last, so lags still see the history before the
+    start date, and cluster and neighbour measures the sites left out. Site windows share one specification;
     the joins are all on (site, date) or on small dimensions.
     """
-    if sites is not None:
-        daily = daily.join(sites.select("site_id").distinct(), "site_id", "left_semi")
     cluster_days = cluster_daily_mean(daily, clusters)
     w = site_window()
     base = daily.select(
@@ -318,6 +316,8 @@ def build_features(daily: DataFrame, clusters: DataFrame, neighbors: DataFrame,
         *WEATHER_MEASURES, *EVENT_MEASURES,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in GRAPH_MEASURES])
     out = out.where(F.col("lag_28").isNotNull())
+    if sites is not None:
+        out = out.join(sites.select("site_id").distinct(), "site_id", "left_semi")
     if start_date is not None:
         out = out.where(F.col("date") >= F.lit(start_date).cast("date"))
     if end_date is not None:

@@ -56,7 +56,7 @@ ROLLING_CV_FOLDS_SQL = (
 
 def select_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites worth modelling, ranked."""
-    return evaluation.select_sites(_daily(spark, data_dir))
+    return evaluation.select_sites(_daily(spark, data_dir), top=500)
 
 
 SELECT_SITES_SQL = (

@@ -43,7 +43,7 @@ def _feature_matrix(spark: SparkSession, data_dir: str, cluster_table: DataFrame
     daily = aggregates.daily_volumes(volumes)
     profiles = aggregates.hourly_profile(volumes)
     if cluster_table is None:
-        cluster_table = clusters.kmeans_sites(profiles, n_starts=1)
+        cluster_table = clusters.kmeans_sites(profiles)
     corr = network.daily_correlation(daily)
     neighbors = features.top_neighbor(corr)
     edges = network.correlation_network(corr, profiles, None)
@@ -259,11 +259,18 @@ def export_site_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     profiles = aggregates.hourly_profile(volumes)
     fc = read_forecast_log(spark, data_dir)
     runs = read_model_runs(spark, data_dir)
+    members = _materialized(clusters.kmeans_sites(profiles))
+    edges = _materialized(network.correlation_network(
+        network.daily_correlation(daily), profiles, network.slot_series(volumes)))
     outputs = {
         "sites": sites.drop("matched"),
         "models": dashboard.model_list(runs),
-        "metrics": dashboard.model_site_metrics(fc, runs),
+        "metrics": dashboard.model_site_metrics(fc, runs, limit=None),
         "forecasts": dashboard.site_forecasts(fc, runs),
+        "overview": dashboard.overview_stats(sites, members, daily, fc, runs, edges),
+        "clusters": clusters.cluster_summary(members.select("site_id", "cluster_id"),
+                                             members.select("site_id", "silhouette_score"), daily),
+        "correlations": dashboard.correlation_list(edges, sites),
     }
     counts = []
     for name, df in outputs.items():

@@ -90,6 +90,11 @@ def site_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.site_graph_features(network_edges(spark, data_dir, with_lag=False))
 
 
+def travel_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of sites connected through the network."""
+    return network.travel_corridors(network_edges(spark, data_dir, with_lag=False))
+
+
 def top_pairs(spark: SparkSession, data_dir: str, site_id: int = 4321, min_pearson: float = 0.5,
               limit: int = 10) -> DataFrame:
     """The pairs of one site (default the city-wide site) most correlated above a threshold."""

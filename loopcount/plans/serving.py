@@ -169,3 +169,20 @@ BACKFILL_ACTUALS_SQL = (
     "AS actual_volume, created_at FROM forecast_log f LEFT JOIN daily d ON d.site_id = f.site_id AND "
     "d.date = f.forecast_date"
 )
+
+
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the published bounds held, with actuals filled in; repeated rows count once."""
+    daily = aggregates.daily_volumes(read_volumes(spark, data_dir))
+    forecasts = read_forecast_log(spark, data_dir).distinct()
+    return dashboard.interval_coverage(dashboard.backfill_actuals(forecasts, daily))
+
+
+INTERVAL_COVERAGE_SQL = (
+    "WITH f AS (SELECT DISTINCT * FROM (" + BACKFILL_ACTUALS_SQL + ")), k AS (SELECT model_id, horizon_days, "
+    "actual_volume::DOUBLE AS a, prediction_lower::DOUBLE AS lo, prediction_upper::DOUBLE AS hi FROM f WHERE "
+    "actual_volume IS NOT NULL AND NOT isnan(coalesce(prediction_lower, 'nan'::FLOAT)) AND "
+    "NOT isnan(coalesce(prediction_upper, 'nan'::FLOAT))) SELECT model_id, horizon_days, count(*) AS n, "
+    "avg((a >= lo AND a <= hi)::INT) AS inside, avg((a < lo)::INT) AS below, avg((a > hi)::INT) AS above, "
+    "avg(hi - lo) AS mean_width FROM k GROUP BY model_id, horizon_days"
+)

@@ -69,8 +69,8 @@ def csv_file_date(listing: DataFrame) -> DataFrame:
 
 def clean_header(header: Column) -> Column:
     """Header names with a leading byte-order mark removed from the first and each trimmed."""
-    return F.transform(header, lambda h, i: F.trim(
-        F.when(i == 0, F.regexp_replace(h, "^" + BOM, "")).otherwise(h)))
+    return F.transform(header, lambda h, i: F.regexp_replace(
+        F.when(i == 0, F.regexp_replace(h, "^" + BOM, "")).otherwise(h), r"^\s+|\s+$", ""))
 
 
 def header_checks(header: Column) -> tuple[Column, Column, Column]:
@@ -202,11 +202,11 @@ def _list_zip(batches):
                     inner = zipfile.ZipFile(io.BytesIO(outer.read(info)))
                     for sub in sorted(inner.infolist(), key=lambda i: i.filename):
                         with inner.open(sub) as fh:
-                            head = fh.read(8192)
+                            head = fh.readline()
                         entries.append((info.filename, sub.filename, _first_line(head), sub.file_size))
                 else:
                     with outer.open(info) as fh:
-                        head = fh.read(8192)
+                        head = fh.readline()
                     entries.append((None, info.filename, _first_line(head), info.file_size))
             if not entries:
                 entries.append((None, None, None, 0))

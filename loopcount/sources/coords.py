@@ -13,7 +13,7 @@ INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
 def _clean(c: Column) -> Column:
-    return F.trim(F.regexp_replace(c, "^" + BOM, ""))
+    return F.regexp_replace(c, rf"^{BOM}?\s+|^{BOM}|\s+$", "")
 
 
 def parse_site_coords(raw: DataFrame) -> DataFrame:
@@ -21,16 +21,18 @@ def parse_site_coords(raw: DataFrame) -> DataFrame:
 
     Fields lose a leading byte-order mark and surrounding white space; a row
     is skipped when its id or either coordinate is blank or not a number.
-    Blank names become NULL. Repeated ids are kept, in file order
-    (``row_order`` records it).
+    Blank names become NULL; ids beyond 64 bits are skipped. Repeated ids are
+    kept; ``row_order`` gives their order in the table, taken from the input
+    if it has that column.
     """
+    order = [] if "row_order" in raw.columns else [F.monotonically_increasing_id().alias("row_order")]
     sid, lat, lon = _clean(F.col("site_no")), _clean(F.col("latitude")), _clean(F.col("longitude"))
     name = _clean(F.col("site_name"))
     ok = (sid.rlike(INTEGER_PATTERN) & lat.rlike(DECIMAL_PATTERN) & lon.rlike(DECIMAL_PATTERN))
-    return (raw.select(F.monotonically_increasing_id().alias("row_order"), "*")
-            .where(F.coalesce(ok, F.lit(False)))
+    return (raw.select("*", *order)
+            .where(F.coalesce(ok, F.lit(False)) & sid.try_cast("long").isNotNull())
             .select("row_order",
-                    sid.cast("long").alias("site_id"),
+                    sid.try_cast("long").alias("site_id"),
                     lat.cast("double").alias("latitude"),
                     lon.cast("double").alias("longitude"),
                     F.when(name != "", name).alias("site_name")))

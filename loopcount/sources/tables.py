@@ -52,7 +52,9 @@ def read_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_site_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "site_locations")
+    """The coordinate file as text, with ``row_order``: file name, then row in the file."""
+    return read_table(spark, data_dir, "site_locations").select(
+        "*", F.struct("_metadata.file_name", "_metadata.row_index").alias("row_order"))
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:

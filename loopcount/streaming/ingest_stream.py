@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,12 @@ def _loadable(batch: DataFrame) -> DataFrame:
 
 
 def _manifest_so_far(spark: SparkSession, manifest_path: str, before_batch: int) -> DataFrame | None:
-    if not os.path.exists(manifest_path) and "://" not in manifest_path:
-        return None
     try:
         m = spark.read.parquet(manifest_path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the first batch
     return m.where(F.col("batch_id") < before_batch).select("csv_filename")
 
 

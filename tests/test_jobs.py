@@ -28,6 +28,7 @@ CASES = [
     (serving.model_list, serving.MODEL_LIST_SQL),
     (serving.model_site_metrics, serving.MODEL_SITE_METRICS_SQL),
     (serving.best_sites, serving.BEST_SITES_SQL),
+    (serving.interval_coverage, serving.INTERVAL_COVERAGE_SQL),
     (serving.mape_histogram, serving.MAPE_HISTOGRAM_SQL),
     (serving.mape_summary, serving.MAPE_SUMMARY_SQL),
     (serving.last_n_days, serving.LAST_N_DAYS_SQL),
