@@ -94,10 +94,11 @@ def interval_coverage(forecasts: DataFrame) -> DataFrame:
         F.avg(high - low).alias("mean_width"))
 
 
-def model_site_metrics(forecasts: DataFrame, model_runs: DataFrame, limit: int | None = 500) -> DataFrame:
-    """Per-site errors of the current model by MAE (NULLs last, then site), first ``limit`` or all."""
+def model_site_metrics(forecasts: DataFrame, model_runs: DataFrame, limit: int | None = 500,
+                       by: str = "mae") -> DataFrame:
+    """Per-site errors of the current model by mae, rmse or mape (NULLs last, then site), first ``limit`` or all."""
     m = current_site_metrics(forecasts, model_runs)
-    order = [F.col("mae").asc_nulls_last(), F.col("site_id").asc()]
+    order = [F.col(by).asc_nulls_last(), F.col("site_id").asc()]
     top = m if limit is None else m.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       "site_id", "mae", "rmse", "mape", "n_test_days")

@@ -5,9 +5,11 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loopcount.operators import clusters, dashboard, evaluation, features, network
 from loopcount.sources import archives, coords
+from loopcount.sources.tables import read_forecast_log, read_model_runs
 from loopcount.streaming import ingest_stream
 
 
@@ -82,6 +84,17 @@ def test_pairs_with_coordinates(spark, edges):
     assert dashboard.site_search(sites.na.fill({"intersection_name": "Main St"}), "main").count() == 4
 
 
+def test_site_metrics_in_the_order_of_any_error(spark, sf_mid):
+    # Actuals made up for the test: off by 0 to 18 percent, depending on site and day.
+    forecasts = read_forecast_log(spark, sf_mid).withColumn("actual_volume", F.expr(
+        "cast(predicted_volume * (1 + pmod(hash(site_id, forecast_date), 10) / 50) as int)"))
+    tables = forecasts, read_model_runs(spark, sf_mid)
+    for error in ("mae", "rmse", "mape"):
+        rows = dashboard.model_site_metrics(*tables, limit=None, by=error).orderBy("position").collect()
+        values = [r[error] for r in rows if r[error] is not None]
+        assert values and values == sorted(values)
+
+
 def test_site_choice_has_no_cap(spark):
     first = dt.date(2024, 1, 1)
     rows = spark.range(520).selectExpr(
