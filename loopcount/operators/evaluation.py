@@ -12,6 +12,7 @@ HIGH_MAPE = 8.0
 BLEND_WEIGHTS = {"global": 0.45, "cluster": 0.30, "direct": 0.15, "naive": 0.10}
 FALLBACK_LOWER = 0.85
 FALLBACK_UPPER = 1.15
+MIN_CV_ROWS = 120
 
 
 def _error_aggs(actual: Column, predicted: Column) -> list[Column]:
@@ -98,26 +99,29 @@ def blend(components: DataFrame, weights: dict[str, float] = BLEND_WEIGHTS) -> D
                              F.when(naive.isNotNull(), total).alias("predicted"))
 
 
-def rolling_cv_folds(daily: DataFrame, n_folds: int = 4, min_rows: int = 120) -> DataFrame:
-    """Four expanding, time-ordered folds over the daily rows numbered by (date, site).
+def numbered_rows(site_days: DataFrame) -> DataFrame:
+    """The rows with their number ``idx`` from 0 in the order of date, then site.
 
-    Row numbers come from a per-date count table (one row per day), whose
-    running sum gives each date's first number, plus the row's rank within
-    its date; no window ever spans the whole fact table. With fewer than
-    ``min_rows`` rows there are no folds.
+    A running sum over the number of rows per day gives each date's first number, the
+    rank within the date the rest; no window ever spans the whole table.
     """
-    per_date = daily.groupBy("date").agg(F.count("*").alias("c"))
+    per_date = site_days.groupBy("date").agg(F.count("*").alias("c"))
     running = per_date.select(
-        "date", (F.sum("c").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"))
+        "date", F.coalesce(F.sum("c").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("date").orderBy("site_id"))
+    return (site_days.join(F.broadcast(running), "date")
+            .select(*site_days.columns, (F.col("before") + rank - 1).alias("idx")))
+
+
+def rolling_cv_folds(daily: DataFrame, n_folds: int = 4, min_rows: int = MIN_CV_ROWS) -> DataFrame:
+    """Four expanding, time-ordered folds over the daily rows numbered by (date, site).
+
+    With fewer than ``min_rows`` rows there are no folds.
+    """
+    numbered = numbered_rows(daily.select("site_id", "date"))
     n = daily.select(F.count("*")).scalar()
     t = F.floor(n / (n_folds + 1))
-    numbered = (daily.select("site_id", "date")
-                .join(F.broadcast(running), "date")
-                .select("site_id", "date",
-                        (F.coalesce(F.col("offset"), F.lit(0))
-                         + F.row_number().over(Window.partitionBy("date").orderBy("site_id")) - 1)
-                        .alias("idx")))
     folds = F.explode(F.sequence(F.lit(1), F.lit(n_folds))).alias("fold")
     f = F.col("fold")
     start = n - (n_folds + 1 - f) * t

@@ -63,6 +63,10 @@ def calendar_features(daily: DataFrame) -> DataFrame:
     return daily.select("site_id", "date", *calendar_columns(F.col("date")))
 
 
+HOLIDAY_FLAGS = ["is_public_holiday", "is_school_holiday", "is_day_before_public_holiday",
+                 "is_day_after_public_holiday", "is_bridge_day", "is_term_start_week", "is_term_end_week"]
+
+
 def holiday_dimension(dates: DataFrame, holidays: DataFrame, breaks: DataFrame) -> DataFrame:
     """Seven holiday flags for each distinct date of ``dates`` (column ``date``).
 
@@ -250,9 +254,7 @@ NUMERIC_FEATURES = [
     "is_weekend", "lag_1", "lag_7", "lag_14", "lag_28", "rolling_mean_7", "rolling_mean_28",
     "rolling_std_7", "detector_count", "peak_hour", "cluster_id", "cluster_mean_volume",
     "cluster_lag_1", "cluster_lag_7", "cluster_lag_14", "site_avg_volume",
-    "top_neighbor_lag_1", "cluster_corridor_avg", "is_public_holiday", "is_school_holiday",
-    "is_day_before_public_holiday", "is_day_after_public_holiday", "is_bridge_day",
-    "is_term_start_week", "is_term_end_week", "rainfall_mm", "temperature_c", "wind_kmh",
+    "top_neighbor_lag_1", "cluster_corridor_avg", *HOLIDAY_FLAGS, "rainfall_mm", "temperature_c", "wind_kmh",
     "severe_weather_flag", "games_count", "concerts_count", "city_events_count",
     "roadworks_flag", "school_zone_flag", "degree", "weighted_degree", "centrality",
     "clustering_coeff",
@@ -310,9 +312,7 @@ def build_features(daily: DataFrame, clusters: DataFrame, neighbors: DataFrame,
         F.coalesce("cl7", F.col("lag_7").cast("double")).alias("cluster_lag_7"),
         F.coalesce("cl14", F.col("lag_14").cast("double")).alias("cluster_lag_14"),
         "site_avg_volume", "top_neighbor_lag_1", "cluster_corridor_avg",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in
-          ["is_public_holiday", "is_school_holiday", "is_day_before_public_holiday",
-           "is_day_after_public_holiday", "is_bridge_day", "is_term_start_week", "is_term_end_week"]],
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in HOLIDAY_FLAGS],
         *WEATHER_MEASURES, *EVENT_MEASURES,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in GRAPH_MEASURES])
     out = out.where(F.col("lag_28").isNotNull())

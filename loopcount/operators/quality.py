@@ -34,7 +34,7 @@ def missing_days(site_days: DataFrame) -> DataFrame:
     hi = keys.agg(F.max("date")).scalar()
     sites = keys.select("site_id").distinct()
     grid = sites.select("site_id", F.explode(F.sequence(lo, hi)).alias("date"))
-    return grid.join(keys, ["site_id", "date"], "left_anti")
+    return grid.join(keys.distinct(), ["site_id", "date"], "left_anti")
 
 
 def cluster_day_mean(daily: DataFrame, clusters: DataFrame) -> DataFrame:

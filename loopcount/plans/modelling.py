@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopcount.operators import aggregates, clusters, evaluation, features, models, network
@@ -24,6 +24,8 @@ from loopcount.sources.tables import (
 )
 
 CUTOFF = evaluation.SPLIT_DATE
+FORECAST_SCHEMA = ("site_id long, forecast_date date, horizon_days int, predicted double, lower double, "
+                   "upper double")
 
 
 def site_clusters(spark: SparkSession, data_dir: str, n_starts: int = clusters.N_STARTS) -> DataFrame:
@@ -40,16 +42,19 @@ def kmeans_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feature_matrix(spark: SparkSession, data_dir: str, cluster_table: DataFrame | None = None,
                     sites: DataFrame | None = None) -> DataFrame:
     volumes = read_volumes(spark, data_dir)
-    daily = aggregates.daily_volumes(volumes)
-    profiles = aggregates.hourly_profile(volumes)
+    daily = _materialized(aggregates.daily_volumes(volumes))
+    profiles = _materialized(aggregates.hourly_profile(volumes))
     if cluster_table is None:
         cluster_table = clusters.kmeans_sites(profiles)
-    corr = network.daily_correlation(daily)
-    neighbors = features.top_neighbor(corr)
-    edges = network.correlation_network(corr, profiles, None)
-    graph = network.site_graph_features(edges)
+    corr = _materialized(network.daily_correlation(daily))
+    graph = network.site_graph_features(network.correlation_network(corr, profiles, None))
+    return _join_features(spark, data_dir, daily, cluster_table, corr, graph, sites)
+
+
+def _join_features(spark: SparkSession, data_dir: str, daily: DataFrame, cluster_table: DataFrame,
+                   corr: DataFrame, graph: DataFrame, sites: DataFrame | None) -> DataFrame:
     return features.build_features(
-        daily, cluster_table.select("site_id", "cluster_id"), neighbors, graph,
+        daily, cluster_table.select("site_id", "cluster_id"), features.top_neighbor(corr), graph,
         read_weather(spark, data_dir), read_local_events(spark, data_dir),
         read_public_holidays(spark, data_dir), read_school_breaks(spark, data_dir), sites=sites)
 
@@ -94,10 +99,11 @@ def train_models(spark: SparkSession, data_dir: str, params: models.GBTParams |
     Returns the registry rows of the run: the blend and its components with
     their test errors.
     """
-    params = params or models.GBTParams.small()
+    params = params or models.GBTParams()
     enc = _encoded_for_training(spark, data_dir)
     result = models.train_models(enc, CUTOFF, params, model_id=_run_id())
-    return models.registry_rows(spark, result, dt.datetime.now().replace(microsecond=0), params)
+    folder = models.save_models(result.models, scratch_path(spark, result.model_id))
+    return models.registry_rows(spark, result, dt.datetime.now().replace(microsecond=0), folder)
 
 
 def _run_id() -> str:
@@ -106,7 +112,7 @@ def _run_id() -> str:
 
 def fit_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cluster model predictions of the test rows, global prediction where a cluster has none."""
-    params = models.GBTParams.small()
+    params = models.GBTParams()
     enc = _encoded_for_training(spark, data_dir)
     train, test = models.split(enc, CUTOFF)
     g = models.predict(models.fit_gbt(train, params), test, "global")
@@ -117,7 +123,7 @@ def fit_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_direct_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per horizon; each scored on the test rows whose target h rows ahead is known."""
-    params = models.GBTParams.small()
+    params = models.GBTParams()
     enc = _encoded_for_training(spark, data_dir)
     train, test = models.split(enc, CUTOFF)
     fitted = models.fit_direct_horizons(train, params)
@@ -143,10 +149,23 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature ranking by the drop in test R^2 under permutation (five repeats)."""
     enc = _encoded_for_training(spark, data_dir)
     train, test = models.split(enc, CUTOFF)
-    model = models.fit_gbt(train, models.GBTParams.small())
+    model = models.fit_gbt(train, models.GBTParams())
     return models.permutation_importance(model, test)
 
 
+def error_ratios(train: DataFrame, end: dt.date, params: models.GBTParams) -> DataFrame:
+    """Quantiles of actual to predicted per site on the 60 days before ``end``.
+
+    The predictions come from a model of the days before those.
+    """
+    start = F.lit(end - dt.timedelta(days=60))
+    model = models.fit_gbt(train.where(F.col("date") < start), params)
+    scored = models.predict(model, train.where(F.col("date") >= start)).select(
+        "site_id", F.col("total_volume").cast("double").alias("actual"),
+        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"))
+    return evaluation.residual_quantiles(scored, ["site_id"])
+
+
 def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global-model test predictions with bounds from actual/predicted ratio quantiles.
 
@@ -154,17 +173,10 @@ def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     on the days before them; sites with too few calibration days use the
     fixed proportional fallback.
     """
-    params = models.GBTParams.small()
+    params = models.GBTParams()
     enc = _encoded_for_training(spark, data_dir)
     train, test = models.split(enc, CUTOFF)
-    calib_start = F.date_sub(F.lit(CUTOFF).cast("date"), 60)
-    early = train.where(F.col("date") < calib_start)
-    calib = train.where(F.col("date") >= calib_start)
-    calib_model = models.fit_gbt(early, params)
-    hist = models.predict(calib_model, calib).select(
-        "site_id", F.col("total_volume").cast("double").alias("actual"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"))
-    ratios = evaluation.residual_quantiles(hist, ["site_id"])
+    ratios = error_ratios(train, dt.date.fromisoformat(CUTOFF), params)
     model = models.fit_gbt(train, params)
     scored = models.predict(model, test).select(
         "site_id", "date", F.col("total_volume").alias("actual"),
@@ -173,27 +185,47 @@ def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts 1, 7, 14 and 28 days after each selected site's last day."""
-    params = models.GBTParams.small()
-    enc = _encoded_for_training(spark, data_dir)
-    model = models.fit_gbt(enc, params)
-    direct = models.fit_direct_horizons(enc, params)
-    daily = aggregates.daily_volumes(read_volumes(spark, data_dir)).join(
-        _selected_sites(spark, data_dir), "site_id", "left_semi")
-    history = (daily.groupBy("site_id")
-               .agg(F.max("date").alias("last_date"),
-                    F.transform(F.array_sort(F.collect_list(F.struct("date", "total_volume"))),
-                                lambda x: x["total_volume"].cast("double")).alias("all_hist"))
-               .select("site_id", "last_date",
-                       F.slice("all_hist", F.greatest(F.size("all_hist") - 55, F.lit(1)), 56).alias("hist")))
+    """Forecasts 1, 7, 14 and 28 days after the newest day, with bounds, for the selected sites."""
     feats = _materialized(_feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir)))
-    last = feats.groupBy("site_id").agg(F.max_by(F.struct(*feats.columns), "date").alias("r")).select("r.*")
-    train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
-    days = history.select(F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", 28)))
-                          .alias("date")).distinct()
-    hol = features.holiday_dimension(days, read_public_holidays(spark, data_dir),
-                                     read_school_breaks(spark, data_dir))
-    return models.recursive_forecast(model, direct, history, last, train, hol)
+    return forecast_sites(spark, data_dir, feats)
+
+
+def forecast_sites(spark: SparkSession, data_dir: str, feats: DataFrame) -> DataFrame:
+    """Fit on all rows of the feature matrix, then forecast every site in it day by day."""
+    params = models.GBTParams()
+    codes = features.category_vocabularies(feats)
+    enc = _materialized(features.encode_features(feats, None, vocabularies=codes))
+    origin = enc.agg(F.max("date")).first()[0]
+    if origin is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    newest_first = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("date")))
+    history = (enc.select("site_id", "date", "total_volume", newest_first.alias("n"))
+               .where(F.col("n") <= models.HISTORY_DAYS).groupBy("site_id")
+               .agg(F.array_sort(F.collect_list(F.struct("date", F.col("total_volume").cast("double").alias("v"))))
+                    .getField("v").alias("history")))
+    latest = (enc.groupBy("site_id").agg(F.max_by(F.struct(*models.FEATURES), "date").alias("f"))
+              .select("site_id", "f.*").join(history, "site_id"))
+    coming = spark.range(1, max(features.HORIZONS) + 1).select(
+        F.date_add(F.lit(origin), F.col("id").cast("int")).alias("date"))
+    flags = features.holiday_dimension(coming, read_public_holidays(spark, data_dir),
+                                       read_school_breaks(spark, data_dir)).collect()  # a row per coming day
+    holidays = {row["date"]: {k: v for k, v in row.asDict().items() if k != "date"} for row in flags}
+    forecasts = models.recursive_forecast(
+        models.fit_gbt(enc, params), models.fit_direct_horizons(enc, params), latest, codes, holidays, origin)
+    ratios = error_ratios(enc, origin, params)
+    return evaluation.prediction_interval(forecasts, ratios, ["site_id"]).select(
+        "site_id", "forecast_date", "horizon_days",
+        *[F.round(c, 1).alias(c) for c in ("predicted", "lower", "upper")])
+
+
+def rolling_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the global model on four expanding folds of the training period."""
+    feats = _feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir))
+    train = _materialized(feats.where(F.col("date") < F.lit(CUTOFF).cast("date")))
+    n = train.count()
+    if n < evaluation.MIN_CV_ROWS:
+        return spark.createDataFrame([], models.ROLLING_CV_SCHEMA)
+    return models.rolling_cv(_materialized(evaluation.numbered_rows(train)), n, models.GBTParams())
 
 
 def modelling_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,41 +235,39 @@ def modelling_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``out_dir`` (default: a fresh folder below the session's checkpoint folder).
     """
     out_dir = out_dir or scratch_path(spark, "modelling-run")
-    params = models.GBTParams.small()
+    params = models.GBTParams()
     volumes = read_volumes(spark, data_dir)
-    daily = aggregates.daily_volumes(volumes)
-    profiles = aggregates.hourly_profile(volumes)
-    selected = evaluation.select_sites(daily)
-    cl = clusters.kmeans_sites(profiles.join(selected.select("site_id"), "site_id", "left_semi"))
-    corr = network.daily_correlation(daily)
-    edges = network.correlation_network(corr, profiles, network.slot_series(volumes))
-    graph = network.site_graph_features(edges)
-    tables = {"selected_sites": selected, "site_clusters": cl, "site_correlations": edges,
-              "site_graph_features": graph}
     written = []
-    for name, df in tables.items():
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        """Write a result table once; all later steps read it back."""
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
-    feats = features.build_features(
-        daily, spark.read.parquet(os.path.join(out_dir, "site_clusters")).select("site_id", "cluster_id"),
-        features.top_neighbor(corr), spark.read.parquet(os.path.join(out_dir, "site_graph_features")),
-        read_weather(spark, data_dir), read_local_events(spark, data_dir),
-        read_public_holidays(spark, data_dir), read_school_breaks(spark, data_dir),
-        sites=selected.select("site_id"))
-    enc = features.encode_features(feats, feats.where(F.col("date") < F.lit(CUTOFF).cast("date")))
-    enc.write.mode("overwrite").parquet(os.path.join(out_dir, "features"))
-    enc = spark.read.parquet(os.path.join(out_dir, "features"))
-    written.append(("features", enc.count()))
-    result = models.train_models(enc, CUTOFF, params, model_id=_run_id())
-    registry = models.registry_rows(spark, result, dt.datetime.now().replace(microsecond=0), params)
-    registry.write.mode("append").parquet(os.path.join(out_dir, "model_registry"))
-    written.append(("model_registry", registry.count()))
-    metrics = evaluation.site_metrics(result.test_predictions.select(
+        table.write.mode("overwrite").parquet(path)
+        back = spark.read.parquet(path)
+        written.append((name, back.count()))
+        return back
+
+    daily = stored("daily", aggregates.daily_volumes(volumes))
+    profiles = stored("site_profiles", aggregates.hourly_profile(volumes))
+    selected = stored("selected_sites", evaluation.select_sites(daily))
+    members = stored("site_clusters", clusters.kmeans_sites(
+        profiles.join(selected.select("site_id"), "site_id", "left_semi")))
+    corr = _materialized(network.daily_correlation(daily))
+    edges = stored("site_correlations", network.correlation_network(corr, profiles, network.slot_series(volumes)))
+    graph = stored("site_graph_features", network.site_graph_features(edges))
+    feats = stored("features", _join_features(
+        spark, data_dir, daily, members, corr, graph, selected.select("site_id")))
+    train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
+    result = models.train_models(_materialized(features.encode_features(feats, train)), CUTOFF, params,
+                                 model_id=_run_id())
+    folder = models.save_models(result.models, os.path.join(out_dir, "models", result.model_id))
+    stored("model_registry", models.registry_rows(spark, result, dt.datetime.now().replace(microsecond=0), folder))
+    tested = result.test_predictions.select(
         F.lit(result.model_id).alias("model_id"), "site_id", F.col("date").alias("forecast_date"),
-        F.col("actual").alias("actual_volume"), F.col("predicted").alias("predicted_volume")))
-    metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "model_metrics_site"))
-    written.append(("model_metrics_site", metrics.count()))
+        F.col("actual").alias("actual_volume"), F.col("predicted").alias("predicted_volume"))
+    stored("model_metrics_site", evaluation.site_metrics(tested))
+    stored("residuals", evaluation.residual_diagnostics(tested))
+    stored("forecasts", forecast_sites(spark, data_dir, feats).withColumn("model_id", F.lit(result.model_id)))
     return spark.createDataFrame(written, "table_name string, n_rows long")
 
 

@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopcount.functions.columns import EXPECTED_HEADER
-from loopcount.operators import aggregates
+from loopcount.operators import aggregates, quality
+from loopcount.session import cut_lineage, scratch_path
 from loopcount.sources import archives, coords, ingest
-from loopcount.sources.tables import read_archive_entries, read_site_locations, read_volumes
+from loopcount.sources.tables import (
+    read_archive_entries,
+    read_site_locations,
+    read_table,
+    read_volumes,
+    volumes_from_raw,
+)
 
 DEPLOY_DAYS = 180
 DEPLOY_FALLBACK_CUTOFF = "2025-01-01"
@@ -73,6 +80,32 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_manifest(spark, data_dir)
 
 
+def load_archives(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the delivered zip archives into a store and rebuild the tables made from its volumes.
+
+    Returns the manifest. ``store`` is the folder of the volumes, the manifest and the site,
+    daily and health tables; by default a new one in the checkpoint folder.
+    """
+    store = store or scratch_path(spark, "store")
+    manifest = ingest.load_archives(read_table(spark, data_dir, "archive_files"), store)
+    rebuild_tables(volumes_from_raw(ingest.stored_volumes(spark, store)), store)
+    return manifest
+
+
+def rebuild_tables(volumes: DataFrame, store: str) -> None:
+    """Replace the site, daily and health tables; missing days are filled with the site's mean.
+
+    The filled days are part of the daily table, marked by zero detectors.
+    """
+    spark = volumes.sparkSession
+    aggregates.site_dimension(volumes).write.mode("overwrite").parquet(f"{store}/sites")
+    aggregates.detector_health(volumes).write.mode("overwrite").parquet(f"{store}/health")
+    counted = cut_lineage(aggregates.daily_volumes(volumes))
+    no_clusters = spark.createDataFrame([], "site_id long, cluster_id int")
+    filled = quality.impute_missing_days(counted, no_clusters)
+    counted.unionByName(filled).write.mode("overwrite").parquet(f"{store}/daily")
+
+
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and first/last file date of what the volume table holds."""
     return ingest.ingestion_summary(ingest.manifest_from_volumes(read_volumes(spark, data_dir)))

@@ -3,7 +3,7 @@
 A listing has one row per archive entry: source_zip, inner_zip (a monthly zip
 inside a yearly one, else NULL), entry_name (NULL for an empty archive),
 header (first CSV line split at commas), entry_bytes, modified_at. It can be
-produced from the zip files themselves with ``list_zip_archives`` or be
+produced from the zip files themselves with ``list_archives`` or be
 delivered as a table.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,25 +143,23 @@ def select_months(listing: DataFrame, months: list[str] | None = None) -> DataFr
 def loadable_entries(listing: DataFrame) -> DataFrame:
     """CSV entries that may be loaded: archive with a period and CSVs, named date, valid header.
 
-    Adds year_month (the archive's period) and csv_date.
+    Keeps the other columns of the listing and adds year_month (the archive's period)
+    and csv_date.
     """
     src = discover_sources(listing).where(F.col("n_csv") > 0).select("source_zip", "year_month")
     valid, _, _ = header_checks(F.col("header"))
     d = csv_date_of(F.col("entry_name"))
     return (listing.join(src, "source_zip")
-            .where(F.col("entry_name").isNotNull() & F.col("header").isNotNull())
-            .select("source_zip", "inner_zip", "entry_name", "year_month", d.alias("csv_date"),
-                    valid.alias("valid"), "modified_at")
-            .where(F.col("csv_date").isNotNull() & F.col("valid"))
-            .drop("valid"))
+            .where(F.col("entry_name").isNotNull() & d.isNotNull() & valid)
+            .withColumn("csv_date", d).drop("header"))
 
 
-def first_delivery(entries: DataFrame) -> DataFrame:
+def first_delivery(entries: DataFrame,
+                   order: tuple[str, ...] = ("year_month", "source_zip", "inner_zip")) -> DataFrame:
     """One delivery per entry name: the first in load order (period, zip, inner zip)."""
-    pick = F.min_by(F.struct("source_zip", "inner_zip", "csv_date"),
-                    F.struct("year_month", "source_zip", "inner_zip"))
-    return entries.groupBy("entry_name").agg(pick.alias("d")).select(
-        "entry_name", "d.source_zip", "d.inner_zip", "d.csv_date")
+    rest = [c for c in entries.columns if c != "entry_name"]
+    return (entries.groupBy("entry_name").agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("d"))
+            .select("entry_name", "d.*"))
 
 
 def new_files_only(entries: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -173,55 +173,76 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("source_zip", T.StringType()),
     T.StructField("inner_zip", T.StringType()),
     T.StructField("entry_name", T.StringType()),
+    T.StructField("entry_path", T.StringType()),
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("entry_bytes", T.LongType()),
     T.StructField("modified_at", T.TimestampType()),
 ])
 
 
-def _first_line(data: bytes) -> list[str] | None:
+def zip_members(content: bytes) -> Iterator[tuple[str | None, zipfile.ZipInfo | None, zipfile.ZipFile | None]]:
+    """Every file of an archive by path, with the files of the zips inside it: (inner zip, entry, its zip).
+
+    A zip that cannot be opened, the archive itself or one inside it, has no entry.
+    """
+    def opened(data: bytes) -> zipfile.ZipFile | None:
+        try:
+            return zipfile.ZipFile(io.BytesIO(data))
+        except zipfile.BadZipFile:
+            return None
+
+    outer = opened(content)
+    for info in sorted(outer.infolist(), key=lambda i: i.filename) if outer else []:
+        if info.is_dir():
+            continue
+        if not info.filename.lower().endswith(".zip"):
+            yield None, info, outer
+            continue
+        inner = opened(outer.read(info))
+        if inner is None:
+            yield info.filename, None, None
+        else:
+            for entry in sorted(inner.infolist(), key=lambda i: i.filename):
+                if not entry.is_dir():
+                    yield info.filename, entry, inner
+
+
+def _header_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> list[str] | None:
+    """The first line split at commas; None for damaged bytes anywhere in the entry or no UTF-8."""
     try:
-        line = data.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
-    except UnicodeDecodeError:
+        with archive.open(entry) as file:
+            line = file.readline()
+            while file.read(1 << 20):
+                pass
+        return line.decode("utf-8").rstrip("\r\n").split(",")
+    except (UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError):
         return None
-    return line.split(",")
 
 
-def _list_zip(batches):
+def _list_archives(batches):
     for pdf in batches:
         rows = []
-        for path, content, mtime in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
-            name = path.rsplit("/", 1)[-1]
-            try:
-                outer = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
-                continue
-            entries = []
-            for info in sorted(outer.infolist(), key=lambda i: i.filename):
-                if info.filename.lower().endswith(".zip"):
-                    inner = zipfile.ZipFile(io.BytesIO(outer.read(info)))
-                    for sub in sorted(inner.infolist(), key=lambda i: i.filename):
-                        with inner.open(sub) as fh:
-                            head = fh.readline()
-                        entries.append((info.filename, sub.filename, _first_line(head), sub.file_size))
-                else:
-                    with outer.open(info) as fh:
-                        head = fh.readline()
-                    entries.append((None, info.filename, _first_line(head), info.file_size))
-            if not entries:
-                entries.append((None, None, None, 0))
-            for inner_name, entry, header, size in entries:
-                rows.append({"source_zip": name, "inner_zip": inner_name, "entry_name": entry,
-                             "header": header, "entry_bytes": size, "modified_at": mtime})
-        yield pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
-
-
-def list_zip_archives(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the archive listing from the zip files in a folder.
-
-    Each archive is read once as a binary file by one task; only its central
-    directory and the first line of each CSV are decoded.
+        for name, modified, content in zip(pdf["zip_name"], pdf["modified_at"], pdf["content"]):
+            members = list(zip_members(content)) or [(None, None, None)]
+            for inner_name, entry, archive in members:
+                path = entry and entry.filename
+                rows.append((name, inner_name, path and path.rsplit("/", 1)[-1], path,
+                             entry and _header_of(archive, entry), entry.file_size if entry else 0, modified))
+        yield pd.DataFrame(rows, columns=LISTING_SCHEMA.fieldNames())
+
+
+def list_archives(files: DataFrame) -> DataFrame:
+    """The listing of zip archives given as rows (zip_name, modified_at, content).
+
+    Entries are read through once, so a damaged one shows no header and is never
+    loaded; ``entry_path`` is the entry's place in its zip. An archive that is empty
+    or cannot be opened keeps one row without an entry.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(raw_dir)
-             .select("path", "content", "modificationTime"))
-    return files.mapInPandas(_list_zip, LISTING_SCHEMA)
+    return files.select("zip_name", "modified_at", "content").mapInPandas(_list_archives, LISTING_SCHEMA)
+
+
+def archive_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The zip archives of a folder as rows (zip_name, modified_at, content)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(raw_dir)
+            .select(F.col("_metadata.file_name").alias("zip_name"),
+                    F.col("modificationTime").alias("modified_at"), "content"))

@@ -9,15 +9,22 @@ keyed by source file), so nothing is loaded twice.
 from __future__ import annotations
 
 import io
-import zipfile
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loopcount.functions.columns import EXPECTED_HEADER, SLOT_COLUMNS
-from loopcount.sources.archives import csv_date_of, header_checks
+from loopcount.functions.columns import SLOT_COLUMNS
+from loopcount.session import cut_lineage
+from loopcount.sources.archives import (
+    csv_date_of,
+    first_delivery,
+    list_archives,
+    loadable_entries,
+    zip_members,
+)
 
 # The fixed 103-column CSV schema, applied by position.
 CSV_SCHEMA = T.StructType(
@@ -118,94 +125,78 @@ def read_volumes_csv(spark: SparkSession, paths) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("source_file"), *CSV_SCHEMA.fieldNames())
 
 
-ZIP_LINES_SCHEMA = T.StructType([
-    T.StructField("source_zip", T.StringType()),
-    T.StructField("inner_zip", T.StringType()),
-    T.StructField("entry_name", T.StringType()),
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("line", T.StringType()),
-])
+LINES_SCHEMA = "source_file string, line string"
+LINES_A_BATCH = 5000
 
 
-def _zip_lines(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            outer = zipfile.ZipFile(io.BytesIO(content))
-            members = []
-            for info in sorted(outer.infolist(), key=lambda i: i.filename):
-                if info.filename.lower().endswith(".zip"):
-                    inner = zipfile.ZipFile(io.BytesIO(outer.read(info)))
-                    for sub in sorted(inner.infolist(), key=lambda i: i.filename):
-                        if sub.filename.lower().endswith(".csv"):
-                            members.append((info.filename, sub.filename, inner.read(sub)))
-                elif info.filename.lower().endswith(".csv"):
-                    members.append((None, info.filename, outer.read(info)))
-            for inner_name, entry, data in members:
-                text = data.decode("utf-8")
-                lines = text.splitlines()
-                if not lines:
+def _unpack(batches):
+    for batch in batches:
+        for content, wanted in zip(batch["content"].to_pylist(), batch["wanted"].to_pylist()):
+            names = {(w["inner_zip"], w["entry_path"]): w["entry_name"] for w in wanted}
+            for inner, entry, archive in zip_members(content):
+                name = entry and names.get((inner, entry.filename))
+                if not name:
                     continue
-                header = lines[0].split(",")
-                body = [ln for ln in lines[1:] if ln.strip()]
-                yield pd.DataFrame({"source_zip": name, "inner_zip": inner_name, "entry_name": entry,
-                                    "header": [header] * len(body), "line": body})
+                with archive.open(entry) as file:
+                    lines = io.TextIOWrapper(file, "utf-8", errors="replace")
+                    next(lines, None)
+                    while chunk := list(islice(lines, LINES_A_BATCH)):
+                        text = [line.rstrip("\n") for line in chunk if line.strip()]
+                        yield pa.RecordBatch.from_pydict({"source_file": [name] * len(text), "line": text})
 
 
-def read_zipped_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows of every CSV inside the zip archives of a folder (nested yearly zips included).
+def unpack_volumes(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The volume rows of the chosen entries of zip archives, with their source file.
 
-    Archives are read as binary files, one task per archive; each CSV line is
-    parsed by Spark's CSV parser with the fixed schema (``from_csv``), so only
-    the unzipping runs in Python. Each row keeps its archive, entry and header.
+    ``files`` holds the archives (zip_name, content), ``entries`` the entries to load
+    (source_zip, inner_zip, entry_path, entry_name). An archive travels once, however many
+    of its entries are wanted, and its lines leave in small batches. Spark parses them
+    with the fixed schema, by position; a field that does not parse is NULL.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(raw_dir)
-             .select("path", "content"))
-    lines = files.mapInPandas(_zip_lines, ZIP_LINES_SCHEMA)
-    parsed = lines.select("source_zip", "inner_zip", "entry_name", "header",
-                          F.from_csv("line", CSV_SCHEMA.simpleString()).alias("r"))
-    return parsed.select("source_zip", "inner_zip", "entry_name", "header", "r.*")
+    wanted = entries.groupBy(F.col("source_zip").alias("zip_name")).agg(
+        F.collect_list(F.struct("inner_zip", "entry_path", "entry_name")).alias("wanted"))
+    lines = (files.select("zip_name", "content").join(wanted, "zip_name").select("content", "wanted")
+             .mapInArrow(_unpack, LINES_SCHEMA))
+    return lines.select("source_file", F.from_csv("line", CSV_SCHEMA.simpleString()).alias("r")).select(
+        "source_file", "r.*")
 
 
-def load_new_volumes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Rows of files that are loadable and not yet in the manifest, one delivery per file.
+def stored_volumes(spark: SparkSession, store: str) -> DataFrame:
+    """The volume table of a store filled by ``load_archives``."""
+    return spark.read.schema(T.StructType([*CSV_SCHEMA, T.StructField("source_file", T.StringType())])).parquet(f"{store}/volumes")
 
-    ``rows`` come from ``read_zipped_csv``. Files with a wrong header or a
-    name without a date are dropped; of several deliveries of the same name
-    the first by (archive, inner zip) is kept.
-    """
-    valid, _, _ = header_checks(F.col("header"))
-    ok = rows.where(valid & csv_date_of(F.col("entry_name")).isNotNull())
-    first = ok.groupBy("entry_name").agg(F.min(F.struct("source_zip", "inner_zip")).alias("d"))
-    chosen = ok.join(first, "entry_name").where(
-        (F.col("source_zip") == F.col("d.source_zip"))
-        & F.col("inner_zip").eqNullSafe(F.col("d.inner_zip")))
-    fresh = chosen.join(manifest.select(F.col("csv_filename").alias("entry_name")), "entry_name", "left_anti")
-    return fresh.select(F.col("entry_name").alias("source_file"), "source_zip", "inner_zip",
-                        *CSV_SCHEMA.fieldNames())
-
-
-def append_with_manifest(new_rows: DataFrame, volumes_path: str, manifest_path: str) -> int:
-    """Write new volume rows, then their manifest rows; returns the rows written.
-
-    Volumes are written partitioned by source file with dynamic partition
-    overwrite, so repeating a stopped run rewrites those files' partitions
-    instead of duplicating them. The manifest is appended only after the
-    volumes are safely written.
+
+def stored_manifest(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifest")
+
+
+def write_volumes(rows: DataFrame, store: str) -> None:
+    """Write each source file's rows as its own partition, in place of what a stopped run left there."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
+     .parquet(f"{store}/volumes"))
+
+
+def load_archives(files: DataFrame, store: str) -> DataFrame:
+    """Load every valid daily file that is not yet loaded; returns the whole manifest.
+
+    A file is loadable when its archive's name has a period, its own name a date and its
+    header the expected names. Of several deliveries of a name the first in load order
+    counts. The manifest is written after the volumes: a run stopped in between leaves
+    files without a manifest row, and the next run writes their partitions again. A file
+    without rows is recorded with zero rows, so that it is not looked at again.
     """
-    spark = new_rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged = new_rows.persist()
-    (staged.drop("source_zip", "inner_zip").write.mode("overwrite").partitionBy("source_file")
-     .parquet(volumes_path))
-    manifest = staged.groupBy("source_file", "source_zip", "inner_zip").agg(F.count("*").alias("n")).select(
-        F.col("source_file").alias("csv_filename"), "source_zip", "inner_zip",
-        csv_date_of(F.col("source_file")).alias("csv_date"), F.col("n").cast("int").alias("row_count"))
-    manifest.write.mode("append").parquet(manifest_path)
-    n = staged.count()
-    staged.unpersist()
-    return n
-
-
-def expected_header_text() -> str:
-    return ",".join(EXPECTED_HEADER)
+    spark = files.sparkSession
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(f"{store}/manifest")
+    loaded = stored_manifest(spark, store).select(F.col("csv_filename").alias("entry_name"))
+    offered = first_delivery(loadable_entries(list_archives(files)),
+                             ("year_month", "source_zip", "inner_zip", "entry_path"))
+    fresh = cut_lineage(offered.join(loaded, "entry_name", "left_anti"))
+    write_volumes(unpack_volumes(files, fresh), store)
+    written = stored_volumes(spark, store).join(
+        fresh.select(F.col("entry_name").alias("source_file")), "source_file", "left_semi")
+    counts = written.groupBy("source_file").agg(F.count("*").cast("int").alias("n"))
+    (fresh.join(counts, F.col("entry_name") == F.col("source_file"), "left")
+     .select(F.col("entry_name").alias("csv_filename"), "source_zip", "inner_zip", "csv_date",
+             F.coalesce("n", F.lit(0)).alias("row_count"))
+     .write.mode("append").parquet(f"{store}/manifest"))
+    return stored_manifest(spark, store)

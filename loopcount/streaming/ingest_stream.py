@@ -59,7 +59,6 @@ def make_batch_writer(volumes: DataFrame, volumes_path: str, manifest_path: str)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         entries = _loadable(batch)
         done = _manifest_so_far(spark, manifest_path, batch_id)
         if done is not None:
@@ -69,12 +68,14 @@ def make_batch_writer(volumes: DataFrame, volumes_path: str, manifest_path: str)
         keys = entries.select(F.lower("entry_name").alias("file_key"))
         rows = volumes.join(keys, F.lower(volumes["source_file"]) == keys["file_key"], "left_semi")
         (rows.withColumn("file_key", F.lower("source_file"))
-         .write.mode("overwrite").partitionBy("file_key").parquet(volumes_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_key").parquet(volumes_path))
         manifest = (entries.join(counts, F.lower(F.col("entry_name")) == F.col("file_key"), "left")
                     .select(F.col("entry_name").alias("csv_filename"), "source_zip", "inner_zip", "csv_date",
                             F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("row_count"),
                             F.lit(batch_id).cast("long").alias("batch_id")))
-        manifest.write.mode("overwrite").partitionBy("batch_id").parquet(manifest_path)
+        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(manifest_path))
         entries.unpersist()
 
     return write_batch

@@ -34,8 +34,7 @@ def refresh_daily_table(volumes: DataFrame, new_rows: DataFrame, daily_path: str
 
     Returns the recomputed rows.
     """
-    spark = volumes.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     fresh = recompute_touched_days(volumes, new_rows)
-    fresh.write.mode("overwrite").partitionBy("date").parquet(daily_path)
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(daily_path))
     return fresh
