@@ -120,3 +120,35 @@ def test_archives_of_a_folder(spark, delivered, tmp_path):
     listed = archives.list_archives(archives.archive_folder(spark, f"file:{tmp_path}"))
     assert listed.count() == archives.list_archives(delivered).count()
     assert archives.loadable_entries(listed).count() == 6
+
+
+def test_sources_and_monthly_batches(delivered):
+    listing = archives.list_archives(delivered).cache()
+    found = {r.source_zip: (r.kind, r.year_month, r.n_inner, r.n_csv, r.header_valid)
+             for r in archives.discover_sources(listing).collect()}
+    assert found == {"counts_2025.zip": ("yearly", "2025", 2, 3, True),
+                     "counts_202502.zip": ("monthly", "2025-02", 0, 5, True),
+                     "counts_202502_more.zip": ("monthly", "2025-02", 0, 1, False),
+                     "counts_202503.zip": ("empty", "2025-03", 0, 0, None),
+                     "counts_202504.zip": ("empty", "2025-04", 0, 0, None)}
+    batches = {(r.source_zip, r.inner_zip, r.n_csv) for r in archives.select_months(listing, ["2025-01", "2025"]).collect()}
+    assert batches == {("counts_2025.zip", "VSDATA_202501.zip", 3)}
+    assert archives.select_months(listing, []).count() == 4
+
+
+def test_checks_after_a_load(spark, delivered, tmp_path):
+    store = f"file:{tmp_path}/store"
+    manifest = ingest.load_archives(delivered, store)
+    volumes = volumes_from_raw(ingest.stored_volumes(spark, store))
+    sites, daily = volumes.select("site_id").distinct(), volumes.select("site_id", "date").distinct()
+    checks = {r.check_name: (r.value, r.status)
+              for r in ingest.integrity_checks(volumes, manifest.unionByName(manifest.limit(1)), sites, daily).collect()}
+    assert checks == {"volumes_rows": (6, "PASS"), "manifest_rows": (6, "PASS"), "sites_rows": (1, "PASS"),
+                      "duplicate_csvs": (1, "FAIL"), "readings_rows": (480, "PASS"), "year_span": (0, "FAIL"),
+                      "daily_rows": (4, "PASS")}
+
+
+def test_export_keeps_the_last_days(spark):
+    daily = spark.range(300).selectExpr("id AS site_id", "date_add(date'2025-01-01', cast(id AS int)) AS date")
+    assert sources.recent_daily(daily).agg({"site_id": "min"}).first()[0] == 299 - 180
+    assert sources.recent_daily(daily.where("false")).count() == 0

@@ -140,3 +140,43 @@ def test_stream_loads_each_name_once_and_resumes(spark, tmp_path):
     arrive(2, 3)
     again = ingest_stream.stream_ingest(spark, arrivals, kind, volumes, out)
     assert sorted((r.csv_filename[-5], r.row_count) for r in again.collect()) == [("1", 1), ("2", 1), ("3", 0)]
+
+
+def test_cluster_shapes(spark):
+    peaked = [0.0] * 24
+    peaked[7], peaked[17], peaked[18] = 0.2, 0.4, 0.4
+    profiles = spark.createDataFrame([(0, peaked), (3, [0.0] * 24)], "cluster_id int, profile array<double>")
+    shapes = {r.cluster_id: tuple(r)[1:] for r in clusters.profile_shape(profiles).collect()}
+    assert shapes == {0: (pytest.approx(0.2), pytest.approx(0.8), 17), 3: (None, None, 0)}
+    hours = {r.hour: r for r in clusters.profile_by_hour(profiles).collect()}
+    assert len(hours) == 24 and (hours[7].c0, hours[7].c3, hours[7].c1) == (20.0, 0.0, None)
+
+
+def test_pages_of_a_cluster_and_a_site(spark):
+    sites = spark.createDataFrame([(1, "A", 1.0, 2.0, "x"), (2, "A", None, None, None), (3, "B", 1.0, 1.0, None)], SITES)
+    members = spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "site_id long, cluster_id int")
+    scores = spark.createDataFrame([(1, 0.5)], "site_id long, silhouette_score double")
+    daily = spark.createDataFrame(
+        [(1, dt.date(2024, 1, d), 10 * d, 8, d) for d in (3, 1, 2)] + [(3, dt.date(2024, 1, 1), 7, 8, 1)],
+        "site_id long, date date, total_volume long, peak_hour int, peak_hour_volume long")
+    assert {tuple(r) for r in clusters.cluster_detail(members, scores, daily, 1).collect()} == {
+        (1, 20.0, 0.5), (2, None, None)}
+    profiles = spark.createDataFrame([(1, [1.0])], "site_id long, profile array<double>")
+    page, = dashboard.site_detail(sites, members, daily, profiles, 1, days=2).collect()
+    assert (page.cluster_id, [r.total_volume for r in page.recent], page.profile) == (1, [20, 30], [1.0])
+    page, = dashboard.site_detail(sites, members, daily, profiles, 2).collect()
+    assert (page.recent, page.profile) == ([], None)
+    assert dashboard.site_detail(sites, members, daily, profiles, 9).count() == 0
+
+    runs = spark.createDataFrame([(None,), (4.5,)], "test_mape double")
+    total = dashboard.overview_stats(sites, members, daily, scores, runs, scores.where("false")).first()
+    assert tuple(total) == (3, 2, 3, 4, dt.date(2024, 1, 1), dt.date(2024, 1, 3), 1, 2, 4.5, 0)
+
+
+def test_lines_between_sites(spark):
+    pairs = spark.createDataFrame(
+        [(1, 2, 0.9, 1.0, 2.0, 3.0, 4.0), (1, 3, 0.9, 1.0, 2.0, None, 4.0)],
+        "site_a long, site_b long, pearson_daily double, lat_a double, lon_a double, lat_b double, lon_b double")
+    feature, = [json.loads(r.feature) for r in dashboard.pairs_geojson(pairs).collect()]
+    assert feature == {"type": "Feature", "properties": {"site_a": 1, "site_b": 2, "pearson_daily": 0.9},
+                       "geometry": {"type": "LineString", "coordinates": [[2.0, 1.0], [4.0, 3.0]]}}
