@@ -44,6 +44,19 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without the later copies, all columns unchanged."""
-    dropped = exact_duplicates(documents).where("not kept and doc_id is not null").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each text, all columns unchanged: the one with the smallest id.
+
+    A row without an id stays only if all rows of its text lack one. Where several rows have
+    the smallest id, any one of them stays.
+    """
+    text = F.struct("text")
+    others = [c for c in documents.columns if c != "text"]
+    # The text travels once: as it was only where that differs from its normalised form.
+    rows = documents.select(
+        normalised().alias("_text"), F.struct(F.col("doc_id").isNull(), "doc_id").alias("_order"),
+        F.struct(*others, F.when(~F.col("text").eqNullSafe(normalised()), text).alias("_other")).alias("_row"))
+    kept = rows.groupBy(content_hash(F.col("_text")).alias("_hash"), "_text").agg(
+        F.min_by("_row", "_order").alias("_row"))
+    as_it_was = F.when(F.col("_row._other").isNull(), F.col("_text")).otherwise(F.col("_row._other.text"))
+    return kept.select(*[as_it_was.alias(c) if c == "text" else F.col("_row")[c].alias(c)
+                         for c in documents.columns])

@@ -89,10 +89,11 @@ def _ask(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     counts = block.counts(rows["learnt"].to_numpy())
     borders = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2 ** 64 // ranges)
     cuts = [0, *np.searchsorted(block.distinct, borders).tolist(), len(counts)]
+    filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pd.DataFrame({
-        "block": rows["block"].iloc[0], "range": np.arange(ranges),
-        "hashes": [_packed(block.distinct[a:b]) for a, b in zip(cuts, cuts[1:])],
-        "counts": [_narrow(counts[a:b]) for a, b in zip(cuts, cuts[1:])]})
+        "block": rows["block"].iloc[0], "range": [i for i, _, _ in filled],
+        "hashes": [_packed(block.distinct[a:b]) for _, a, b in filled],
+        "counts": [_narrow(counts[a:b]) for _, a, b in filled]})
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:

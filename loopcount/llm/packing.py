@@ -62,7 +62,7 @@ class WordTokenizer:
         marked = {}
         for word in words:
             stem = word.rstrip(END_MARKS)
-            if stem != word and stem.decode()[-1:].isalpha():
+            if stem != word and stem.decode().lower()[-1:].isalpha():
                 marked[word] = stem, word[len(stem):]
         new = [w for w in (words - marked.keys()).union(*marked.values()) if w not in self.known]
         plain = [w.decode() for w in new]

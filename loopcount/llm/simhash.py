@@ -147,6 +147,26 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_RO
             .mapInPandas(compare, "a long, b long"))
 
 
+def _grouped(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``print`` and ``first`` per document.
+
+    ``first`` is the smallest (``doc_id``, ``text_hash``) of the document's group.
+    """
+    @F.pandas_udf("long")
+    def prints_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    prints = cut_lineage(documents.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), prints_of("text").alias("print")))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = cut_lineage(prints.groupBy("print").agg(F.min(named).alias("first")))
+    found = connected_components(near_links(distinct.select(F.col("print").alias("node"), "print"), radius))
+    groups = distinct.join(found.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component"))
+    firsts = cut_lineage(groups.groupBy("component").agg(F.min("first").alias("first")))
+    return prints.join(groups.drop("first").join(firsts, "component").drop("component"), "print")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS,
                     radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per document.
@@ -154,23 +174,21 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS,
     ``component_id`` is the smallest id reachable through fingerprints that differ in at most
     ``radius`` bits; a document without a near copy has its own. Null and empty texts share
     fingerprint zero and are linked like any other. Rows with a null id get the component of
-    their fingerprint, null if no other row has one.
+    their fingerprint, null if no row in it has an id.
     """
-    @F.pandas_udf("long")
-    def prints_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
-
-    prints = cut_lineage(documents.select("doc_id", prints_of("text").alias("print")))
-    distinct = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
-    found = connected_components(near_links(distinct.where("node is not null"), radius))
-    classes = distinct.join(found, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(documents, shingle, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS,
                          radius: int = RADIUS) -> DataFrame:
-    """The documents without near copies: the smallest id of each group stays."""
-    dropped = near_duplicates(documents, shingle, radius).where("doc_id != component_id")
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    """The documents without near copies: the smallest id of each group stays.
+
+    Rows that share an id are told apart by their texts. Rows without an id stay.
+    """
+    dropped = (_grouped(documents, shingle, radius)
+               .where(F.struct("doc_id", "text_hash") != F.col("first")).where("doc_id is not null")
+               .select("doc_id", F.col("text_hash").alias("_text_hash")))
+    return (documents.withColumn("_text_hash", F.xxhash64("text"))
+            .join(dropped, ["doc_id", "_text_hash"], "left_anti").select(*documents.columns))

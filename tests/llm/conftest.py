@@ -7,6 +7,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "a", "A a", "one  two\tthree", "one two three", "one two\x0bthree\r\n",
     "é ü x", "\x1c\x1d word \x85 next", "<|im_end|> [INST] \\", "MIT LICENSE", "0",
     "same line\nsame line\nsame line\nsame line", "x" * 5000, "a b c " * 700,
+    "İ. after a letter that lower-cases to two characters",
 ]
 
 

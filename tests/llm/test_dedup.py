@@ -29,6 +29,19 @@ def test_exact_duplicates(corpus, corpus_rows, no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart_by_text(spark):
+    """Made-up rows: id 5 has two texts, of which one is a copy of document 3's."""
+    words = [" ".join(f"{kind}{i}" for i in range(40)) for kind in "ab"]
+    rows = [(5, words[0], {"n": 1}), (5, words[1], None), (3, words[0].replace(" ", "\n"), {"n": 2}),
+            (7, words[1] + " ", None), (5, words[1], None), (None, words[1], None), (None, "c", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, extra map<string, int>")
+    exact = exact_dedup.drop_exact_duplicates(table)
+    assert exact.schema == table.schema
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted([rows[2], rows[1], (7, *rows[3][1:]), rows[6]], key=str)
+    near = simhash.drop_near_duplicates(table.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
+    assert sorted((r.doc_id, r.text) for r in near.collect()) == [(3, rows[2][1]), (5, words[1])]
+
+
 def test_texts_that_share_a_hash_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "content_hash", lambda text: F.length(text))
     rows = spark.createDataFrame([(1, "ab"), (2, "cd"), (3, "ab")], "doc_id long, text string")
