@@ -126,5 +126,5 @@ LEAD_TARGET_SQL = (
 
 def top_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's most correlated other site."""
-    pairs = network.daily_correlation(_daily(spark, data_dir))
+    pairs = network.daily_correlation(_daily(spark, data_dir), strongest=True)
     return features.top_neighbor(pairs)

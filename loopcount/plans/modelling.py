@@ -46,7 +46,8 @@ def _feature_matrix(spark: SparkSession, data_dir: str, cluster_table: DataFrame
     profiles = _materialized(aggregates.hourly_profile(volumes))
     if cluster_table is None:
         cluster_table = clusters.kmeans_sites(profiles)
-    corr = _materialized(network.daily_correlation(daily))
+    corr = _materialized(network.daily_correlation(
+        daily, min_pearson=network.MIN_PEARSON, strongest=True))
     graph = network.site_graph_features(network.correlation_network(corr, profiles, None))
     return _join_features(spark, data_dir, daily, cluster_table, corr, graph, sites)
 
@@ -252,7 +253,8 @@ def modelling_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     selected = stored("selected_sites", evaluation.select_sites(daily))
     members = stored("site_clusters", clusters.kmeans_sites(
         profiles.join(selected.select("site_id"), "site_id", "left_semi")))
-    corr = _materialized(network.daily_correlation(daily))
+    corr = _materialized(network.daily_correlation(
+        daily, min_pearson=network.MIN_PEARSON, strongest=True))
     edges = stored("site_correlations", network.correlation_network(corr, profiles, network.slot_series(volumes)))
     graph = stored("site_graph_features", network.site_graph_features(edges))
     feats = stored("features", _join_features(
@@ -291,7 +293,7 @@ def export_site_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     runs = read_model_runs(spark, data_dir)
     members = _materialized(clusters.kmeans_sites(profiles))
     edges = _materialized(network.correlation_network(
-        network.daily_correlation(daily), profiles, network.slot_series(volumes)))
+        network.daily_correlation(daily, min_pearson=network.MIN_PEARSON), profiles, network.slot_series(volumes)))
     outputs = {
         "sites": sites.drop("matched"),
         "models": dashboard.model_list(runs),

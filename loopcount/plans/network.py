@@ -54,7 +54,7 @@ def network_edges(spark: SparkSession, data_dir: str, with_lag: bool = True) ->
     """
     volumes = read_volumes(spark, data_dir)
     daily = aggregates.daily_volumes(volumes)
-    corr = network.daily_correlation(daily)
+    corr = network.daily_correlation(daily, min_pearson=network.MIN_PEARSON)
     profiles = aggregates.hourly_profile(volumes)
     series = network.slot_series(volumes) if with_lag else None
     return network.correlation_network(corr, profiles, series)
@@ -69,7 +69,7 @@ def lag_xcorr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best intraday alignment shift of each network pair."""
     volumes = read_volumes(spark, data_dir)
     daily = aggregates.daily_volumes(volumes)
-    corr = network.daily_correlation(daily)
+    corr = network.daily_correlation(daily, min_pearson=network.MIN_PEARSON)
     profiles = aggregates.hourly_profile(volumes)
     edges = network.correlation_network(corr, profiles, None)
     return network.lag_xcorr(edges.select("site_a", "site_b"), network.slot_series(volumes))
@@ -98,7 +98,8 @@ def travel_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pairs(spark: SparkSession, data_dir: str, site_id: int = 4321, min_pearson: float = 0.5,
               limit: int = 10) -> DataFrame:
     """The pairs of one site (default the city-wide site) most correlated above a threshold."""
-    return network.top_pairs(daily_correlation(spark, data_dir), site_id, min_pearson, limit)
+    pairs = network.daily_correlation(_daily(spark, data_dir), min_pearson=min_pearson, with_site=site_id)
+    return network.top_pairs(pairs, site_id, min_pearson, limit)
 
 
 TOP_PAIRS_SQL = (

@@ -203,6 +203,29 @@ def test_rolling_cv_folds_cover_rows(spark):
         assert counts[(f, "train")] == n - (5 - f) * t
 
 
+def test_pairs_cut_in_their_blocks_are_those_cut_afterwards(spark):
+    rng = np.random.default_rng(3)
+    shared = rng.normal(size=(3, 30))
+    rows = [(s, D1 + dt.timedelta(days=t), int(1000 + 100 * shared[s % 3, t] + 60 * rng.normal()))
+            for s in range(1, 15) for t in range(30)]
+    rows += [(15, D1 + dt.timedelta(days=t), 7) for t in range(30)]  # constant: no correlation
+    daily = daily_rows(spark, rows)
+
+    def pairs(**only):
+        found = network.daily_correlation(daily, min_overlap_days=1, block_sites=4, **only)
+        return {(r.site_a, r.site_b): r.pearson_daily for r in found.collect()}
+
+    everything = pairs()
+    assert len(everything) == 15 * 14 / 2
+    strong = {p for p, r in everything.items() if r is not None and r >= 0.6}
+    assert strong and set(pairs(min_pearson=0.6)) == strong
+    assert set(pairs(with_site=5)) == {p for p in everything if 5 in p}
+    assert pairs(with_site=99) == {}
+    best = [features.top_neighbor(network.daily_correlation(daily, 1, 4, strongest=s)) for s in (False, True)]
+    assert sorted((r.site_id, r.neighbor_id) for r in best[0].collect()) == \
+        sorted((r.site_id, r.neighbor_id) for r in best[1].collect())
+
+
 def test_lag_xcorr_on_wide_rows(spark):
     # made-up counts: site 2 repeats site 1 three quarter-hours later
     rng = np.random.default_rng(5)
@@ -217,6 +240,10 @@ def test_lag_xcorr_on_wide_rows(spark):
     pairs = spark.createDataFrame([(1, 2)], "site_a long, site_b long")
     out = network.lag_xcorr(pairs, network.slot_series(volumes)).collect()[0]
     assert out["lag_minutes"] == -45 and out["b_follows_a_minutes"] == 45
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (1, 2)], "site_a long, site_b long")
+    for block_sites in (1, 32):  # site 3 has no counts
+        out = network.lag_xcorr(pairs, network.slot_series(volumes), block_sites).collect()
+        assert sorted((r.site_a, r.site_b, r.lag_minutes) for r in out) == [(1, 2, -45), (1, 3, 0), (2, 1, 45)]
 
 
 def test_encode_with_precomputed_vocabularies(spark):
