@@ -135,3 +135,22 @@ def test_line_dedup(spark, corpus, no_documents):
     assert {r.doc_id: (r.text, r.n_lines, r.removed_lines) for r in got.collect()} == slow_line_dedup(rows)
     assert line_dedup.drop_repeated_lines(corpus).count() == corpus.count()
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
+
+
+def test_repeats_that_do_not_follow_lines(spark):
+    """Made-up words: a passage of 60 inside longer lines, and a short text that is a copy."""
+    def words(kind, n):
+        return " ".join(f"{kind}{i}" for i in range(n))
+
+    passage = words("p", 60)
+    rows = [(1, f"{words('a', 30)} {passage} {words('b', 30)}"), (2, words("s", 25)), (3, "a common phrase"),
+            (4, f"{words('c', 7)} {passage.replace(' ', '  ')}\n{words('d', 9)}"), (5, words("s", 25)),
+            (6, "a common phrase"), (7, f"{words('e', 40)}\n{passage}"), (8, f"x {words('p', 30)} y")]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text for i, text in rows if i in (1, 2, 3, 6, 8))
+    assert (got[5].text, got[5].removed_lines) == ("", [0])
+    for i, own in ((4, [*words("c", 7).split(), *words("d", 9).split()]), (7, words("e", 40).split())):
+        left = got[i].text.split()
+        assert [w for w in left if w[0] != "p"] == own
+        assert sum(w[0] == "p" for w in left) <= 2 * (line_dedup.PASSAGE_WORDS - line_dedup.COMPARED_WORDS)
