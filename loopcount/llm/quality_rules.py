@@ -2,21 +2,27 @@
 
 A document first has to pass two fixed checks (enough words, not mostly repeated). Beyond
 them, each rule turns a text into a level from 0 to 100 and rejects levels above a cutoff.
-Cutoffs are chosen per stratum (a language, say) from labelled documents: a cutoff is
-certified if an exact binomial test shows, at the confidence asked for, that it rejects at
-most the allowed share of good documents. The allowance is divided among the rules and the
-chance of error among all rules and strata (Bonferroni), so that with probability
-``1 - error`` no stratum loses more than ``allowed`` of its good documents to the rules.
-
-Levels are tested from the most lenient down and stop at the first that fails. Of the
-certified cutoffs the one is taken that best separates bad from good documents; a rule that
-does not separate them rejects nothing. A stratum with too few labelled documents to
-certify anything is subject to the fixed checks alone. As a cutoff does the same anywhere
-between two levels that occur, it is put halfway between them.
+Cutoffs are chosen per stratum (a language, say) from labelled documents, so that with
+probability ``1 - error`` no stratum loses more than ``allowed`` of its good documents.
+
+What is tested is the joint verdict of a set of rules. Their cutoffs are one multiple of the
+levels in ``USUAL_LIMITS``, so each set has a single fixed order from lenient to strict. An exact
+binomial test certifies a multiple if it rejects at most the allowed share of good documents;
+the order is followed until the first one fails, which costs no further chance of error. Half
+the chance of error goes to the set of all rules, the rest is divided among the other sets, so
+that a rule that is of no use in some stratum does not hold back the others there.
+
+Of the certified cutoffs those are taken that best separate bad from good documents, with as
+few rules as possible. As a cutoff does the same anywhere between two levels that occur, it is
+put halfway between them. Strata with too few good documents to certify anything are
+calibrated together, and the guarantee then holds for them as a whole. If even that does not
+suffice, or no document is labelled in a stratum, the fixed checks alone apply.
 """
 
 from __future__ import annotations
 
+from math import ceil, log, log1p
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +35,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 LEVELS = 100
 
+#: Levels that ordinary prose rarely exceeds; cutoffs keep this proportion to each other.
+USUAL_LIMITS = {"symbols": 3, "capitals": 30, "marks": 20, "repeated_lines": 30, "repeated_words": 30}
+
 #: Losing a good document weighs as much as catching this many bad ones (as shares).
 GOOD_WEIGHT = 10.0
 
@@ -65,6 +74,11 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
     return float(np.exp(logs).sum())
 
 
+def least_good(allowed: float, error: float) -> int:
+    """Good documents from which on a cutoff that rejects none of them is certified."""
+    return ceil(log(error) / log1p(-allowed))
+
+
 def calibrate(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
               allowed: float = 0.05, error: float = 0.05) -> DataFrame:
     """One row per stratum with certified cutoffs: ``stratum``, ``cutoffs`` (rule -> level).
@@ -73,47 +87,61 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
     unknown documents, are ignored. Without labels the table is empty.
     """
     levels = rule_levels()
-    rules = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), level.alias("level")) for name, level in levels.items()
-    ])).alias("r")
+    n_sets = 2 ** len(levels) - 1  # sets of rules are numbered by their bits; the last has all
+    multiples = F.array(*[level / F.lit(USUAL_LIMITS[name]) for name, level in levels.items()])
     judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    counted = (
+    counted = cut_lineage(
         documents.select("doc_id", F.col(stratum).alias("stratum"),
                          text_counts("text").alias("_counts"))
         .where(~base_failed())
         .join(judged, "doc_id")
-        .select("stratum", "quality", rules)
-        .groupBy("stratum", "r.rule", "r.level")
-        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    )
-    # A cutoff at this level rejects what lies above it. At most 101 rows per window.
-    of_rule = Window.partitionBy("stratum", "rule")
-    above = of_rule.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
-    next_level = F.lag("level", 1, LEVELS).over(of_rule.orderBy(F.desc("level")))
-    tests = counted.select(
-        "stratum", "rule", F.floor((F.col("level") + next_level) / 2).cast("int").alias("level"),
-        F.sum("good").over(of_rule).alias("n_good"), F.sum("bad").over(of_rule).alias("n_bad"),
-        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
-        F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"))
-    tests = cut_lineage(tests)
-    n_strata = max(1, tests.select("stratum").distinct().count())
-    rule_share, rule_error = allowed / len(levels), error / (len(levels) * n_strata)
+        .select("stratum", "quality", multiples.alias("multiples"))
+        .select("stratum", "quality", F.explode(F.expr(f"""
+            transform(sequence(1, {n_sets}), rules -> struct(rules, array_max(transform(multiples,
+                (x, i) -> if(shiftright(rules, i) % 2 = 1, x, 0D))) as level))""")).alias("r"))
+        .groupBy("stratum", "r.rules", "r.level")
+        .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
+
+    # Strata with enough good documents stand alone, all others form one pool.
+    sizes = counted.where(F.col("rules") == n_sets).groupBy("stratum").agg(F.sum("good").alias("n_good"))
+    alone = F.col("n_good") >= least_good(allowed, error / 2 / max(1, sizes.count()))
+    pools = cut_lineage(sizes.select(
+        F.col("stratum").alias("member"), (~alone).alias("pooled"), F.when(alone, F.col("stratum")).alias("pool")))
+    n_pools = max(1, pools.select("pooled", "pool").distinct().count())
+
+    # A cutoff at this level rejects what lies above it. Few levels occur, so windows are small.
+    of_set = Window.partitionBy("pooled", "pool", "rules")
+    down = of_set.orderBy(F.desc("level"))
+    above = down.rowsBetween(Window.unboundedPreceding, -1)
+    tests = (
+        counted.join(pools, F.col("stratum").eqNullSafe(F.col("member")))
+        .groupBy("pooled", "pool", "rules", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        .select("pooled", "pool", "rules", ((F.col("level") + F.lag("level").over(down)) / 2).alias("level"),
+                F.sum("good").over(of_set).alias("n_good"), F.sum("bad").over(of_set).alias("n_bad"),
+                F.sum("good").over(above).alias("good_above"), F.sum("bad").over(above).alias("bad_above")))
 
     @F.pandas_udf("boolean")
-    def certified(rejected: pd.Series, total: pd.Series) -> pd.Series:
-        return pd.Series([binomial_tail(int(k), int(n), rule_share) <= rule_error
-                          for k, n in zip(rejected, total)], dtype=bool)
+    def certified(rejected: pd.Series, total: pd.Series, rules: pd.Series) -> pd.Series:
+        return pd.Series([
+            binomial_tail(int(k), int(n), allowed)
+            <= error / n_pools / 2 / (1 if which == n_sets else n_sets - 1)
+            for k, n, which in zip(rejected, total, rules)], dtype=bool)
 
     gain = (F.try_divide("bad_above", "n_bad")
             - GOOD_WEIGHT * F.try_divide("good_above", "n_good"))
+    cutoffs = F.map_from_entries(F.array_compact(F.array(*[
+        F.when(F.shiftright("best.rules", i) % 2 == 1,
+               F.struct(F.lit(name).alias("rule"), (F.col("best.level") * USUAL_LIMITS[name]).alias("cutoff")))
+        for i, name in enumerate(levels)])))
     best = (
-        tests.where(certified("good_above", "n_good"))
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("level", F.struct(F.coalesce(gain, F.lit(0.0)), "level")).alias("cutoff"))
-        .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    )
-    return cut_lineage(best)
+        tests.withColumn("gain", gain).where("gain > 0")
+        .where(certified("good_above", "n_good", "rules"))
+        .groupBy("pooled", "pool")
+        .agg(F.max(F.struct("gain", (-F.bit_count("rules")).alias("few"), "level", "rules")).alias("best"))
+        .select(F.col("pooled").alias("_pooled"), F.col("pool").alias("_pool"), cutoffs.alias("cutoffs")))
+    return cut_lineage(
+        pools.join(best, (F.col("pooled") == F.col("_pooled")) & F.col("pool").eqNullSafe(F.col("_pool")))
+        .select(F.col("member").alias("stratum"), "cutoffs"))
 
 
 def base_failed() -> Column:

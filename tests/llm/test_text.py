@@ -184,6 +184,19 @@ def test_quality_rules_reject_symbols_but_few_good_documents(spark, no_documents
     assert quality_rules.judge(no_documents, empty).count() == 0
 
 
+def test_quality_rules_need_few_labels_and_pool_small_languages(spark):
+    """Made-up texts: one language with 120 good documents, three with 40 each."""
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(lang, good + " #" * (0 if i < n else 60), int(i < n))
+            for lang, n in (("en", 120), ("de", 40), ("fr", 40), (None, 40)) for i in range(n + 5)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "doc_id long, lang string, text string, quality int")
+    cutoffs = quality_rules.calibrate(table.drop("quality"), table.select("doc_id", "quality"))
+    assert {r.stratum for r in cutoffs.collect()} == {"en", "de", "fr", None}
+    verdicts = quality_rules.judge(table, cutoffs).collect()
+    assert len(verdicts) == len(rows) and all(r.kept == (r.quality == 1) for r in verdicts)
+
+
 def test_quality_model_on_held_out_documents(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(("w%d" if bad else "Word%d") % n + ("!" * int(bad)) for n in rng.integers(0, 99, 40))
