@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopcount.llm import (chat, exact_dedup, language_model, licences, line_dedup, mixing, packing,
+from loopcount.llm import (chat, exact_dedup, html_text, language_model, licences, line_dedup, mixing, packing,
                            quality_model, quality_rules, simhash)
 from loopcount.sources.tables import read_table
 
@@ -93,3 +93,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(documents, cutoffs).select(
         "doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols", "counts.n_dup_lines",
         "counts.n_repeat_words", "base_failed", "kept")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
