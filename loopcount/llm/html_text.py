@@ -253,9 +253,8 @@ def merge_wrappers(wrapper: dict, other: dict) -> dict:
     return merge(wrapper, other) | {"witnesses": witnesses}
 
 
-def expression(node: dict, pages: int | None = None) -> str:
+def expression(node: dict) -> str:
     """A wrapper written as a regular expression, for reading."""
-    pages = pages or node["pages"]
     parts = []
     for group in node["groups"]:
         items = []
@@ -265,8 +264,8 @@ def expression(node: dict, pages: int | None = None) -> str:
                 item = "#TEXT" if child["text"] is None else child["text"]
             else:
                 name = name.lstrip("!")
-                item = f"<{name}>{expression(child, pages)}</{_plain_name(name)}>"
-            mark = ("+" if child["again"] and len(group) == 1 else "") or ("?" if child["pages"] < pages else "")
+                item = f"<{name}>{expression(child)}</{_plain_name(name)}>"
+            mark = ("+" if child["again"] and len(group) == 1 else "") or ("?" if child["pages"] < node["pages"] else "")
             items.append(f"({item}){mark}" if mark else item)
         parts.append(f"({''.join(items)})+" if len(group) > 1 else items[0])
     return "".join(parts)

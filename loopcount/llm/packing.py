@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -23,7 +24,7 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Distinct words whose tokens a task remembers; then it starts to collect anew.
+#: Distinct words whose tokens a worker remembers; then it starts to collect anew.
 REMEMBERED_WORDS = 1_000_000
 
 END_MARKS = b".,;:!?)"
@@ -44,14 +45,16 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join characters across it, nor a letter
     and the mark after it: a text's ids are then those of its words in a row, and what was
-    seen before need not be split again.
+    seen before need not be split again. A text that holds one of the tokenizer's special
+    strings is tokenised as a whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # no word by itself is special
         letters = [self.tokenizer.encode(" ".join(s), add_special_tokens=False).ids
                    for s in (ascii_uppercase, ascii_lowercase)]
         self.ignores_case = letters[0] == letters[1]
@@ -82,8 +85,24 @@ class WordTokenizer:
         found = [list(map(self.known.get, words)) for words in split]
         self.learn({w for words, ids in zip(split, found) if None in ids
                     for w, known in zip(words, ids) if known is None})
-        return [b"".join(map(self.known.__getitem__, words) if None in ids else ids)
-                for words, ids in zip(split, found)]
+        encoded = [b"".join(map(self.known.__getitem__, words) if None in ids else ids)
+                   for words, ids in zip(split, found)]
+        for i, text in enumerate(texts):
+            if text and any(s in text for s in self.special):
+                encoded[i] = self.encode_whole(text)
+        return encoded
+
+    def encode_whole(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, dtype="<u4").tobytes()
+
+
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker: its next tasks go on with the words that it knows."""
+    return WordTokenizer(path)
 
 
 class OpenSequences:
@@ -138,7 +157,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENC
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(path)
+        words = word_tokenizer(path)
         bins = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset"]
         types = [None, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]

@@ -8,6 +8,7 @@ ODD_TEXTS = [
     "é ü x", "\x1c\x1d word \x85 next", "<|im_end|> [INST] \\", "MIT LICENSE", "0",
     "same line\nsame line\nsame line\nsame line", "x" * 5000, "a b c " * 700,
     "İ. after a letter that lower-cases to two characters",
+    "an end<|endoftext|>in the text, and one that is none: <|ENDOFTEXT|>",
 ]
 
 

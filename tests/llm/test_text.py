@@ -17,7 +17,6 @@ def test_packing_places_every_token_once(corpus, corpus_rows, no_documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(corpus, size=64, open_sequences=8).collect()
     texts, sequences = defaultdict(dict), defaultdict(list)
     for p in pieces:
