@@ -155,45 +155,17 @@ def select_sites(daily: DataFrame, min_days: int = 365, max_zero_pct: float = 0.
                            "data_days", "avg_volume", "zero_pct")
 
 
-def interval_bounds(predicted: Column, lower_q: Column | None = None,
-                    upper_q: Column | None = None) -> tuple[Column, Column]:
-    """Lower and upper bounds of a forecast.
+def prediction_interval(predictions: DataFrame, lower_ratio: Column | None = None,
+                        upper_ratio: Column | None = None) -> DataFrame:
+    """Adds ``lower`` and ``upper`` bounds to predictions (column ``predicted``).
 
-    Quantile predictions are used when present, else the fixed proportional
-    fallback (x0.85, x1.15). The lower bound is clamped at 0 and the upper
-    bound is never below the unclamped lower bound.
+    The ratios say what share of a prediction its bounds are; where there are none, they are
+    0.85 and 1.15. The lower bound is never below 0, the upper one never below the lower.
     """
-    lo = F.coalesce(lower_q, predicted * FALLBACK_LOWER) if lower_q is not None else predicted * FALLBACK_LOWER
-    hi = F.coalesce(upper_q, predicted * FALLBACK_UPPER) if upper_q is not None else predicted * FALLBACK_UPPER
-    return F.greatest(lo, F.lit(0.0)), F.greatest(hi, lo)
+    def ratio(given: Column | None, otherwise: float) -> Column:
+        return F.lit(otherwise) if given is None else F.coalesce(given, F.lit(otherwise))
 
-
-def residual_quantiles(history: DataFrame, by: list[str], low: float = 0.1,
-                       high: float = 0.9, min_rows: int = 20) -> DataFrame:
-    """Quantiles of actual / predicted per group, used in place of quantile models.
-
-    Gradient-boosted trees in Spark fit no quantile loss, so the P10/P90
-    bounds come from the empirical ratio of actual to predicted over past
-    forecasts; groups with fewer than ``min_rows`` rows get the ratios pooled
-    over all groups.
-    """
-    ok = history.where((F.col("predicted") > 0) & F.col("actual").isNotNull())
-    q = ok.groupBy(*by).agg(
-        F.percentile(F.col("actual") / F.col("predicted"), F.array(F.lit(low), F.lit(high))).alias("q"),
-        F.count("*").alias("n"))
-    pooled = ok.agg(F.percentile_approx(F.col("actual") / F.col("predicted"), [low, high])).scalar()
-    q = q.withColumn("q", F.when(F.col("n") >= min_rows, F.col("q")).otherwise(pooled))
-    return q.select(*by, F.col("q")[0].alias("ratio_lo"), F.col("q")[1].alias("ratio_hi"))
-
-
-def prediction_interval(predictions: DataFrame, ratios: DataFrame | None, by: list[str]) -> DataFrame:
-    """Attach lower and upper bounds to predictions (column ``predicted``)."""
-    p = predictions
-    if ratios is not None:
-        p = p.join(ratios, by, "left")
-        lo_q = F.col("predicted") * F.col("ratio_lo")
-        hi_q = F.col("predicted") * F.col("ratio_hi")
-    else:
-        lo_q = hi_q = None
-    lo, hi = interval_bounds(F.col("predicted"), lo_q, hi_q)
-    return p.select(*predictions.columns, lo.alias("lower"), hi.alias("upper"))
+    lower = F.col("predicted") * ratio(lower_ratio, FALLBACK_LOWER)
+    upper = F.greatest(F.col("predicted") * ratio(upper_ratio, FALLBACK_UPPER), lower)
+    return predictions.select("*", F.greatest(lower, F.lit(0.0)).alias("lower"),
+                              F.greatest(upper, F.lit(0.0)).alias("upper"))

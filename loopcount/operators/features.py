@@ -145,6 +145,27 @@ def external_features(daily: DataFrame, weather: DataFrame, events: DataFrame) -
         *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in EVENT_MEASURES])
 
 
+#: What may raise or lower the traffic of a site-day; each holds where its value is above 0.
+CONDITIONS = ["is_public_holiday", "is_school_holiday", "severe_weather_flag", *EVENT_MEASURES]
+
+
+def event_impact(daily: DataFrame, holidays: DataFrame, external: DataFrame) -> DataFrame:
+    """Traffic under each condition as a share of the site's usual traffic on those weekdays.
+
+    Usual is the median total of the site's days without any condition on the same weekday.
+    ``holidays`` is as ``holiday_dimension`` gives it, ``external`` as ``external_features``.
+    """
+    days = (daily.select("site_id", "date", "total_volume").join(holidays, "date").join(external, ["site_id", "date"])
+            .select("site_id", F.weekday("date").alias("weekday"), "total_volume",
+                    F.filter(F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in CONDITIONS]),
+                             lambda c: c.isNotNull()).alias("conditions")))
+    usual = days.where(F.size("conditions") == 0).groupBy("site_id", "weekday").agg(
+        F.percentile("total_volume", 0.5).alias("usual")).where("usual > 0")
+    return (days.join(usual, ["site_id", "weekday"]).select("*", F.explode("conditions").alias("condition"))
+            .groupBy("site_id", "condition")
+            .agg(F.count("*").alias("n_days"), (F.sum("total_volume") / F.sum("usual")).alias("volume_ratio")))
+
+
 def cluster_daily_mean(daily: DataFrame, clusters: DataFrame) -> DataFrame:
     """Mean daily total of each cluster per day, with its lags 1, 7 and 14 by row.
 
@@ -325,6 +346,15 @@ def build_features(daily: DataFrame, clusters: DataFrame, neighbors: DataFrame,
     return out
 
 
+def known_before(features: DataFrame) -> DataFrame:
+    """The feature matrix with yesterday's weather and events in place of those of the day itself.
+
+    Nobody knows them before the day is over; yesterday is the site's row before.
+    """
+    measures = WEATHER_MEASURES + EVENT_MEASURES
+    return features.withColumns({c: F.lag(c).over(site_window()) for c in measures})
+
+
 def category_vocabularies(train: DataFrame, categorical=CATEGORICAL_FEATURES) -> dict[str, list[str]]:
     """Sorted category values of the training rows, one small list per column.
 

@@ -1,11 +1,11 @@
-"""Completeness of the site-day panel: the calendar grid, holes, imputation."""
+"""Completeness of the site-day panel: the calendar grid, holes, imputation, detector outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopcount.functions.columns import most_frequent, round_half_even_long
+from loopcount.functions.columns import SLOT_COLUMNS, most_frequent, round_half_even_long
 from loopcount.operators.aggregates import DAILY_COLUMNS
 
 
@@ -78,3 +78,26 @@ def impute_missing_days(daily: DataFrame, clusters: DataFrame) -> DataFrame:
         F.lit(0).cast("int").alias("peak_hour"),
         round_half_even_long(value / 24).alias("peak_hour_volume"),
     ).select(*DAILY_COLUMNS)
+
+
+def detector_outages(volumes: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a detector counted no traffic, from its first to its last day.
+
+    A day is dead without any row, or without a slot above 0 in any of its rows. Counts are
+    reduced to one row per detector and day first, so repeated rows do not matter, and a
+    detector's window is as long as its history at most.
+    """
+    counted = F.greatest(*[F.coalesce(F.col(c), F.lit(0)) for c in SLOT_COLUMNS]) > 0
+    days = volumes.groupBy("site_id", "detector", "date").agg(F.max(counted).alias("alive"))
+    detector = Window.partitionBy("site_id", "detector")
+    runs = (days.select("*", F.count_if("alive").over(detector.orderBy("date")).alias("run"),
+                        F.min("date").over(detector).alias("first"), F.max("date").over(detector).alias("last"))
+            .groupBy("site_id", "detector", "run").agg(
+                F.max(F.when(F.col("alive"), F.col("date"))).alias("alive_on"), F.count_if(~F.col("alive")).alias("n_dead"),
+                F.first("first").alias("first"), F.first("last").alias("last")))
+    next_alive = F.lead("alive_on").over(detector.orderBy("run"))
+    spans = runs.select("site_id", "detector", F.coalesce(F.date_add("alive_on", 1), "first").alias("start_date"),
+                        F.coalesce(F.date_sub(next_alive, 1), "last").alias("end_date"), "n_dead")
+    n_days = F.date_diff("end_date", "start_date") + 1
+    return spans.where(n_days > 0).select("site_id", "detector", "start_date", "end_date", n_days.cast("long").alias("n_days"),
+                                          (n_days - F.col("n_dead")).cast("long").alias("n_missing_days"))

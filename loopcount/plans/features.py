@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loopcount.operators import aggregates, features, network
+from loopcount.operators import aggregates, calendar, features, network
 from loopcount.plans.sql import DAILY_CTE
 from loopcount.sources.tables import (
     read_local_events,
@@ -128,3 +128,26 @@ def top_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's most correlated other site."""
     pairs = network.daily_correlation(_daily(spark, data_dir), strongest=True)
     return features.top_neighbor(pairs)
+
+
+def holiday_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public holidays by rule, for all years around the counts."""
+    return calendar.public_holidays(calendar.years_around(read_volumes(spark, data_dir)))
+
+
+def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much holidays, weather, events and roadworks raise or lower each site's traffic."""
+    daily = _daily(spark, data_dir)
+    return features.event_impact(daily, holiday_features(spark, data_dir), external_features(spark, data_dir))
+
+
+EVENT_IMPACT_SQL = (
+    "WITH total AS (SELECT site_id, date, total_volume FROM (" + LAG_FEATURES_SQL + ")), holiday AS ("
+    + HOLIDAY_FEATURES_SQL + "), outside AS (" + EXTERNAL_FEATURES_SQL + "), days AS (SELECT site_id, isodow(date) AS weekday, "
+    "total_volume, [" + ", ".join(f"CASE WHEN {c} > 0 THEN '{c}' END" for c in features.CONDITIONS) + "] AS conditions "
+    "FROM total JOIN holiday USING (date) JOIN outside USING (site_id, date)), usual AS (SELECT site_id, weekday, "
+    "median(total_volume) AS usual FROM days WHERE len(list_filter(conditions, lambda c: c IS NOT NULL)) = 0 GROUP BY ALL "
+    "HAVING usual > 0) SELECT site_id, condition, count(*) AS n_days, sum(total_volume) / sum(usual) AS volume_ratio FROM "
+    "(SELECT *, unnest(conditions) AS condition FROM days JOIN usual USING (site_id, weekday)) WHERE condition IS NOT NULL "
+    "GROUP BY ALL"
+)

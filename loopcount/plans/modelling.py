@@ -39,24 +39,32 @@ def kmeans_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_clusters(spark, data_dir)
 
 
-def _feature_matrix(spark: SparkSession, data_dir: str, cluster_table: DataFrame | None = None,
-                    sites: DataFrame | None = None) -> DataFrame:
-    volumes = read_volumes(spark, data_dir)
+def _until(rows: DataFrame, day: str, last_day: str | None) -> DataFrame:
+    return rows if last_day is None else rows.where(F.col(day) <= F.lit(last_day).cast("date"))
+
+
+def _feature_matrix(spark: SparkSession, data_dir: str, sites: DataFrame | None = None,
+                    last_day: str | None = None, shaped_until: str | None = None) -> DataFrame:
+    """Features of every site-day, from the rows up to ``last_day``.
+
+    Clusters, neighbours and the site network are shaped by the days up to ``shaped_until``,
+    so that those after it can serve as a test.
+    """
+    volumes = _until(read_volumes(spark, data_dir), "date", last_day)
     daily = _materialized(aggregates.daily_volumes(volumes))
-    profiles = _materialized(aggregates.hourly_profile(volumes))
-    if cluster_table is None:
-        cluster_table = clusters.kmeans_sites(profiles)
+    profiles = _materialized(aggregates.hourly_profile(_until(volumes, "date", shaped_until)))
     corr = _materialized(network.daily_correlation(
-        daily, min_pearson=network.MIN_PEARSON, strongest=True))
+        _until(daily, "date", shaped_until), min_pearson=network.MIN_PEARSON, strongest=True))
     graph = network.site_graph_features(network.correlation_network(corr, profiles, None))
-    return _join_features(spark, data_dir, daily, cluster_table, corr, graph, sites)
+    return _join_features(spark, data_dir, daily, clusters.kmeans_sites(profiles), corr, graph, sites, last_day)
 
 
-def _join_features(spark: SparkSession, data_dir: str, daily: DataFrame, cluster_table: DataFrame,
-                   corr: DataFrame, graph: DataFrame, sites: DataFrame | None) -> DataFrame:
+def _join_features(spark: SparkSession, data_dir: str, daily: DataFrame, cluster_table: DataFrame, corr: DataFrame,
+                   graph: DataFrame, sites: DataFrame | None, last_day: str | None = None) -> DataFrame:
     return features.build_features(
         daily, cluster_table.select("site_id", "cluster_id"), features.top_neighbor(corr), graph,
-        read_weather(spark, data_dir), read_local_events(spark, data_dir),
+        _until(read_weather(spark, data_dir), "obs_date", last_day),
+        _until(read_local_events(spark, data_dir), "event_date", last_day),
         read_public_holidays(spark, data_dir), read_school_breaks(spark, data_dir), sites=sites)
 
 
@@ -88,10 +96,19 @@ def _selected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.select_sites(daily).select("site_id")
 
 
+#: The last day before the test period.
+TRAINED_UNTIL = str(dt.date.fromisoformat(CUTOFF) - dt.timedelta(days=1))
+
+
+def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the selected sites as known before each day; the test period shapes none of them."""
+    return _materialized(features.known_before(_feature_matrix(
+        spark, data_dir, sites=_selected_sites(spark, data_dir), shaped_until=TRAINED_UNTIL)))
+
+
 def _encoded_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _materialized(_feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir)))
-    train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
-    return _materialized(features.encode_features(feats, train))
+    feats = _training_features(spark, data_dir)
+    return _materialized(features.encode_features(feats, _until(feats, "date", TRAINED_UNTIL)))
 
 
 def train_models(spark: SparkSession, data_dir: str, params: models.GBTParams | None = None) -> DataFrame:
@@ -154,35 +171,18 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.permutation_importance(model, test)
 
 
-def error_ratios(train: DataFrame, end: dt.date, params: models.GBTParams) -> DataFrame:
-    """Quantiles of actual to predicted per site on the 60 days before ``end``.
-
-    The predictions come from a model of the days before those.
-    """
-    start = F.lit(end - dt.timedelta(days=60))
-    model = models.fit_gbt(train.where(F.col("date") < start), params)
-    scored = models.predict(model, train.where(F.col("date") >= start)).select(
-        "site_id", F.col("total_volume").cast("double").alias("actual"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"))
-    return evaluation.residual_quantiles(scored, ["site_id"])
-
-
 def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global-model test predictions with bounds from actual/predicted ratio quantiles.
+    """Global-model test predictions with bounds that hold the actual total in four of five cases.
 
-    The ratios are learned on the 60 days before the cut-off with a model fitted
-    on the days before them; sites with too few calibration days use the
-    fixed proportional fallback.
+    The bounds come from quantile trees learnt on the last days before the cut-off.
     """
     params = models.GBTParams()
-    enc = _encoded_for_training(spark, data_dir)
-    train, test = models.split(enc, CUTOFF)
-    ratios = error_ratios(train, dt.date.fromisoformat(CUTOFF), params)
-    model = models.fit_gbt(train, params)
-    scored = models.predict(model, test).select(
-        "site_id", "date", F.col("total_volume").alias("actual"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"))
-    return evaluation.prediction_interval(scored, ratios, ["site_id"])
+    train, test = models.split(_encoded_for_training(spark, data_dir), CUTOFF)
+    scored = models.predict(models.fit_gbt(train, params), test, "predicted").withColumn(
+        "predicted", F.greatest("predicted", F.lit(0.0)))
+    bounds = models.fit_bounds(train, dt.date.fromisoformat(CUTOFF), params)
+    return models.with_bounds(scored, bounds).select(
+        "site_id", "date", F.col("total_volume").alias("actual"), "predicted", "lower", "upper")
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,38 +191,58 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_sites(spark, data_dir, feats)
 
 
-def forecast_sites(spark: SparkSession, data_dir: str, feats: DataFrame) -> DataFrame:
-    """Fit on all rows of the feature matrix, then forecast every site in it day by day."""
+def forecast_origin(spark: SparkSession, data_dir: str, origin: str = "2025-09-30") -> DataFrame:
+    """Forecasts of every site as made on a past day, beside the totals that followed.
+
+    Whatever was counted or observed after that day is cut off before anything is built from
+    it: averages, clusters, neighbours, models and bounds.
+    """
+    feats = _materialized(_feature_matrix(spark, data_dir, last_day=origin))
+    forecasts = forecast_sites(spark, data_dir, feats, dt.date.fromisoformat(origin))
+    actual = aggregates.daily_volumes(read_volumes(spark, data_dir)).select(
+        "site_id", F.col("date").alias("forecast_date"), F.col("total_volume").alias("actual_volume"))
+    return forecasts.join(actual, ["site_id", "forecast_date"], "left").select(
+        "site_id", "horizon_days", "forecast_date", F.col("predicted").alias("predicted_volume"),
+        F.col("lower").alias("prediction_lower"), F.col("upper").alias("prediction_upper"), "actual_volume")
+
+
+def forecast_sites(spark: SparkSession, data_dir: str, feats: DataFrame, origin: dt.date | None = None) -> DataFrame:
+    """Fit on all rows of the feature matrix, then forecast every site in it day by day.
+
+    ``origin`` is the day after which forecasts begin, by default the newest in the matrix.
+    """
     params = models.GBTParams()
     codes = features.category_vocabularies(feats)
-    enc = _materialized(features.encode_features(feats, None, vocabularies=codes))
-    origin = enc.agg(F.max("date")).first()[0]
-    if origin is None:
+    days = _materialized(features.encode_features(feats, None, vocabularies=codes))
+    enc = _materialized(features.encode_features(features.known_before(feats), None, vocabularies=codes))
+    newest = enc.agg(F.max("date")).first()[0]
+    if newest is None:
         return spark.createDataFrame([], FORECAST_SCHEMA)
+    origin = origin or newest
     newest_first = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("date")))
     history = (enc.select("site_id", "date", "total_volume", newest_first.alias("n"))
                .where(F.col("n") <= models.HISTORY_DAYS).groupBy("site_id")
                .agg(F.array_sort(F.collect_list(F.struct("date", F.col("total_volume").cast("double").alias("v"))))
                     .getField("v").alias("history")))
-    latest = (enc.groupBy("site_id").agg(F.max_by(F.struct(*models.FEATURES), "date").alias("f"))
-              .select("site_id", "f.*").join(history, "site_id"))
+    latest = _materialized(days.groupBy("site_id").agg(F.max_by(F.struct(*models.FEATURES), "date").alias("f"))
+                           .select("site_id", "f.*"))
     coming = spark.range(1, max(features.HORIZONS) + 1).select(
         F.date_add(F.lit(origin), F.col("id").cast("int")).alias("date"))
     flags = features.holiday_dimension(coming, read_public_holidays(spark, data_dir),
                                        read_school_breaks(spark, data_dir)).collect()  # a row per coming day
     holidays = {row["date"]: {k: v for k, v in row.asDict().items() if k != "date"} for row in flags}
     forecasts = models.recursive_forecast(
-        models.fit_gbt(enc, params), models.fit_direct_horizons(enc, params), latest, codes, holidays, origin)
-    ratios = error_ratios(enc, origin, params)
-    return evaluation.prediction_interval(forecasts, ratios, ["site_id"]).select(
+        models.fit_gbt(enc, params), models.fit_direct_horizons(enc, params), latest.join(history, "site_id"),
+        codes, holidays, origin)
+    bounds = models.fit_bounds(enc, newest + dt.timedelta(days=1), params)
+    return models.with_bounds(forecasts.join(latest, "site_id"), bounds).select(
         "site_id", "forecast_date", "horizon_days",
         *[F.round(c, 1).alias(c) for c in ("predicted", "lower", "upper")])
 
 
 def rolling_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the global model on four expanding folds of the training period."""
-    feats = _feature_matrix(spark, data_dir, sites=_selected_sites(spark, data_dir))
-    train = _materialized(feats.where(F.col("date") < F.lit(CUTOFF).cast("date")))
+    train = _materialized(_until(_training_features(spark, data_dir), "date", TRAINED_UNTIL))
     n = train.count()
     if n < evaluation.MIN_CV_ROWS:
         return spark.createDataFrame([], models.ROLLING_CV_SCHEMA)
@@ -259,9 +279,7 @@ def modelling_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     graph = stored("site_graph_features", network.site_graph_features(edges))
     feats = stored("features", _join_features(
         spark, data_dir, daily, members, corr, graph, selected.select("site_id")))
-    train = feats.where(F.col("date") < F.lit(CUTOFF).cast("date"))
-    result = models.train_models(_materialized(features.encode_features(feats, train)), CUTOFF, params,
-                                 model_id=_run_id())
+    result = models.train_models(_encoded_for_training(spark, data_dir), CUTOFF, params, model_id=_run_id())
     folder = models.save_models(result.models, os.path.join(out_dir, "models", result.model_id))
     stored("model_registry", models.registry_rows(spark, result, dt.datetime.now().replace(microsecond=0), folder))
     tested = result.test_predictions.select(

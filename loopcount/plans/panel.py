@@ -136,3 +136,20 @@ def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_DAYS_SQL = (
     "WITH " + GRID_CTE + " SELECT site_id, date FROM grid ANTI JOIN present USING (site_id, date)"
 )
+
+
+def detector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a detector counted nothing."""
+    return quality.detector_outages(read_volumes(spark, data_dir))
+
+
+DETECTOR_OUTAGES_SQL = (
+    "WITH d AS (SELECT nb_scats_site AS site_id, nb_detector AS detector, qt_interval_count AS date, "
+    "bool_or(greatest(" + ", ".join(f"coalesce({c}, 0)" for c in SLOT_COLUMNS) + ") > 0) AS alive FROM detector_volumes "
+    "GROUP BY ALL), span AS (SELECT site_id, detector, min(date) AS lo, max(date) AS hi FROM d GROUP BY ALL), "
+    "grid AS (SELECT site_id, detector, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM span), "
+    "dead AS (SELECT g.*, d.date IS NULL AS missing, g.date - row_number() OVER (PARTITION BY g.site_id, g.detector "
+    "ORDER BY g.date)::INT AS run FROM grid g LEFT JOIN d USING (site_id, detector, date) WHERE NOT coalesce(alive, false)) "
+    "SELECT site_id, detector, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, "
+    "count(*) FILTER (missing) AS n_missing_days FROM dead GROUP BY site_id, detector, run"
+)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loopcount.operators import aggregates, dashboard
+from loopcount.operators import aggregates, dashboard, evaluation
 from loopcount.plans.network import network_edges
 from loopcount.plans.sql import DAILY_CTE
-from loopcount.sources import coords
+from loopcount.session import cut_lineage, scratch_path
+from loopcount.sources import coords, model_tables
 from loopcount.sources.tables import read_forecast_log, read_model_runs, read_site_locations, read_volumes
 
 
@@ -157,10 +159,34 @@ def pairs_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.pairs_geojson(correlation_list(spark, data_dir))
 
 
-def backfill_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored forecasts with newly known actuals filled in."""
+FORECAST_SCHEMA = (
+    "forecast_id int, model_id string, site_id long, forecast_date date, horizon_days int, predicted_volume float, "
+    "prediction_lower float, prediction_upper float, actual_volume long, created_at timestamp")
+
+
+def backfill_actuals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stored forecasts with newly known actuals filled in.
+
+    The forecasts are kept by model in ``store`` (by default a new folder in the checkpoint
+    folder), and only those of models with newly known actuals are written again.
+    """
+    store = store or scratch_path(spark, "forecasts")
+    log = read_forecast_log(spark, data_dir).withColumn("actual_volume", F.col("actual_volume").cast("long"))
+    model_tables.replace_for_model(log, log, store)
     daily = aggregates.daily_volumes(read_volumes(spark, data_dir))
-    return dashboard.backfill_actuals(read_forecast_log(spark, data_dir), daily)
+    return backfill_stored(spark, store, daily)
+
+
+def backfill_stored(spark: SparkSession, store: str, daily: DataFrame) -> DataFrame:
+    """Fill known totals into the forecasts of a store; returns all of them as they are now."""
+    stored = model_tables.stored_rows(spark, store, FORECAST_SCHEMA)
+    totals = cut_lineage(daily.select("site_id", "date", "total_volume"))
+    known = totals.select("site_id", F.col("date").alias("forecast_date"))
+    affected = cut_lineage(stored.where(F.col("actual_volume").isNull()).join(
+        known, ["site_id", "forecast_date"], "left_semi").select("model_id").distinct())
+    theirs = stored.join(affected, "model_id", "left_semi")
+    model_tables.replace_for_model(dashboard.backfill_actuals(theirs, totals), affected, store)
+    return model_tables.stored_rows(spark, store, FORECAST_SCHEMA)
 
 
 BACKFILL_ACTUALS_SQL = (
@@ -186,3 +212,21 @@ INTERVAL_COVERAGE_SQL = (
     "avg((a >= lo AND a <= hi)::INT) AS inside, avg((a < lo)::INT) AS below, avg((a > hi)::INT) AS above, "
     "avg(hi - lo) AS mean_width FROM k GROUP BY model_id, horizon_days"
 )
+
+
+METRICS_SCHEMA = "model_id string, site_id long, mae double, rmse double, mape double, n_test_days long"
+
+
+def score_current_model(forecasts: DataFrame, model_runs: DataFrame, daily: DataFrame, store: str) -> DataFrame:
+    """Score the current model again with all totals known by now; returns the stored site metrics.
+
+    Only this model's rows are replaced in the tables ``site_metrics`` and
+    ``site_diagnostics`` of the store. Without a current model nothing changes.
+    """
+    spark = forecasts.sparkSession
+    current = cut_lineage(model_runs.agg(F.lit(1)).select(
+        dashboard.current_model_id(model_runs, forecasts).alias("model_id")).where(F.col("model_id").isNotNull()))
+    known = cut_lineage(dashboard.backfill_actuals(forecasts.join(current, "model_id", "left_semi"), daily))
+    model_tables.replace_for_model(evaluation.site_metrics(known), current, f"{store}/site_metrics")
+    model_tables.replace_for_model(evaluation.residual_diagnostics(known), current, f"{store}/site_diagnostics")
+    return model_tables.stored_rows(spark, f"{store}/site_metrics", METRICS_SCHEMA)

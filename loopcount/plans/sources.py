@@ -95,10 +95,12 @@ def load_archives(spark: SparkSession, data_dir: str, store: str | None = None)
 def rebuild_tables(volumes: DataFrame, store: str) -> None:
     """Replace the site, daily and health tables; missing days are filled with the site's mean.
 
-    The filled days are part of the daily table, marked by zero detectors.
+    The filled days are part of the daily table, marked by zero detectors. Sites keep the
+    coordinates and names that they have.
     """
     spark = volumes.sparkSession
-    aggregates.site_dimension(volumes).write.mode("overwrite").parquet(f"{store}/sites")
+    sites = aggregates.site_dimension(volumes, stored_sites(spark, store))
+    cut_lineage(sites).write.mode("overwrite").parquet(f"{store}/sites")
     aggregates.detector_health(volumes).write.mode("overwrite").parquet(f"{store}/health")
     counted = cut_lineage(aggregates.daily_volumes(volumes))
     no_clusters = spark.createDataFrame([], "site_id long, cluster_id int")
@@ -106,6 +108,26 @@ def rebuild_tables(volumes: DataFrame, store: str) -> None:
     counted.unionByName(filled).write.mode("overwrite").parquet(f"{store}/daily")
 
 
+SITES_SCHEMA = (
+    "site_id long, region string, detector_count int, first_seen date, last_seen date, latitude double, "
+    "longitude double, intersection_name string")
+
+
+def stored_sites(spark: SparkSession, store: str) -> DataFrame:
+    """The site table of a store, empty if there is none yet."""
+    spark.createDataFrame([], SITES_SCHEMA).write.mode("append").parquet(f"{store}/sites")
+    return spark.read.schema(SITES_SCHEMA).parquet(f"{store}/sites")
+
+
+def geocode_stored_sites(spark: SparkSession, store: str, raw_coords: DataFrame) -> int:
+    """Fill coordinates and names into the site table of a store; returns the number of sites changed."""
+    sites = stored_sites(spark, store)
+    filled = cut_lineage(coords.geocode_sites(sites, raw_coords))
+    updated = sites.select("site_id", "detector_count", "first_seen", "last_seen").join(filled, "site_id")
+    cut_lineage(updated.select(sites.columns)).write.mode("overwrite").parquet(f"{store}/sites")
+    return filled.where("matched = 1").count()
+
+
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and first/last file date of what the volume table holds."""
     return ingest.ingestion_summary(ingest.manifest_from_volumes(read_volumes(spark, data_dir)))

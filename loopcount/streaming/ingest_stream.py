@@ -20,14 +20,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopcount.sources.archives import csv_date_of, header_checks, period_of
-from loopcount.sources.ingest import file_row_counts
+from loopcount.sources.ingest import MANIFEST_SCHEMA, file_row_counts, load_archives, stored_manifest
 
-MANIFEST_COLUMNS = ["csv_filename", "source_zip", "inner_zip", "csv_date", "row_count"]
+BATCH_MANIFEST = T.StructType([*MANIFEST_SCHEMA, T.StructField("batch_id", T.LongType())])
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _loadable(batch: DataFrame) -> DataFrame:
@@ -43,14 +44,10 @@ def _loadable(batch: DataFrame) -> DataFrame:
         "entry_name", "d.source_zip", "d.inner_zip", "d.csv_date")
 
 
-def _manifest_so_far(spark: SparkSession, manifest_path: str, before_batch: int) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(manifest_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # the first batch
-    return m.where(F.col("batch_id") < before_batch).select("csv_filename")
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The manifest of all batches, empty before the first; none of them need hold a row."""
+    spark.createDataFrame([], BATCH_MANIFEST).write.mode("append").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(BATCH_MANIFEST).parquet(path)
 
 
 def make_batch_writer(volumes: DataFrame, volumes_path: str, manifest_path: str):
@@ -59,12 +56,9 @@ def make_batch_writer(volumes: DataFrame, volumes_path: str, manifest_path: str)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries = _loadable(batch)
-        done = _manifest_so_far(spark, manifest_path, batch_id)
-        if done is not None:
-            entries = entries.join(done.withColumnRenamed("csv_filename", "entry_name"), "entry_name",
-                                   "left_anti")
-        entries = entries.persist()
+        done = _manifest(spark, manifest_path).where(F.col("batch_id") < batch_id)
+        entries = _loadable(batch).join(done.select(F.col("csv_filename").alias("entry_name")), "entry_name",
+                                        "left_anti").persist()
         keys = entries.select(F.lower("entry_name").alias("file_key"))
         rows = volumes.join(keys, F.lower(volumes["source_file"]) == keys["file_key"], "left_semi")
         (rows.withColumn("file_key", F.lower("source_file"))
@@ -102,4 +96,21 @@ def stream_ingest(spark: SparkSession, arrivals_path: str, arrivals_schema, volu
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(manifest_path).select(*MANIFEST_COLUMNS)
+    return _manifest(spark, manifest_path).select(MANIFEST_SCHEMA.fieldNames())
+
+
+def stream_archives(spark: SparkSession, folder: str, store: str, archives_per_batch: int = 1) -> DataFrame:
+    """Load the zip archives that have arrived in a folder into a store; returns the manifest.
+
+    Called again, it goes on with the archives that came since. A batch that was stopped is
+    loaded again from the start, which ``load_archives`` turns into the same volumes and
+    manifest as without the stop.
+    """
+    arriving = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                .option("pathGlobFilter", "*.zip").option("maxFilesPerTrigger", archives_per_batch).load(folder))
+    files = arriving.select(F.element_at(F.split("path", "/"), -1).alias("zip_name"),
+                            F.col("modificationTime").alias("modified_at"), "content")
+    query = (files.writeStream.foreachBatch(lambda batch, _: load_archives(batch, store))
+             .option("checkpointLocation", f"{store}/archive-stream").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return stored_manifest(spark, store)

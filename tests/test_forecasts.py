@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from loopcount.operators import evaluation, models
+from loopcount.operators import evaluation, features, models, quantile_trees
+from loopcount.plans import modelling
 
 ORIGIN = dt.date(2025, 12, 30)
 CODES = {"region": ["MAR"], "day_of_week": [str(d) for d in range(1, 8)], "month": ["1", "12"], "quarter": ["4"]}
@@ -82,3 +83,56 @@ def test_saved_models_predict_the_same(spark, tmp_path):
     for again in (loaded["global"], loaded["direct"][7]):
         assert {(r.site_id, round(r.prediction)) for r in models.predict(again, rows).collect()} == {(0, 0), (1, 100)}
     assert models.fit_gbt(rows.limit(1), models.GBTParams({"maxIter": 1})).stages[-1].getNumTrees == 1
+
+
+def test_quantile_trees_follow_the_spread(spark):
+    """Made-up totals whose spread depends on a feature; bounds are checked on rows not learnt from."""
+    rng = np.random.default_rng(1)
+    kind, noise = rng.integers(0, 4, 6000), rng.normal(size=6000)
+    values = 10 + kind + noise * np.where(kind == 2, 4, 1)
+    rows = spark.createDataFrame([(int(k), float(n), float(v), i) for i, (k, n, v) in enumerate(
+        zip(kind, rng.normal(size=6000), values))], "kind int, other double, y double, i int")
+    trees = quantile_trees.fit_quantile_trees(rows.where("i % 3 = 0"), ["kind", "other"], "y", n_trees=12)
+    quantile_trees.recalibrate(trees, rows.where("i % 3 = 1"), "y")
+    found = rows.where("i % 3 = 2").withColumn("q", trees.column(["low", "high"])).groupBy("kind").agg(
+        F.avg((F.col("y") < F.col("q.low")).cast("int")).alias("below"),
+        F.avg((F.col("y") > F.col("q.high")).cast("int")).alias("above"),
+        F.avg(F.col("q.high") - F.col("q.low")).alias("width")).collect()
+    assert all(0.04 < share < 0.17 for r in found for share in (r.below, r.above))
+    width = {r.kind: r.width for r in found}
+    assert width[2] > 2 * max(width[0], width[1], width[3])
+    assert quantile_trees.fit_quantile_trees(rows.limit(0), ["kind"], "y") is None
+    same = quantile_trees.fit_quantile_trees(rows.withColumn("y", F.lit(1.5)), ["kind"], "y")
+    assert same.start == [1.5, 1.5] and same.trees == [[], []]
+
+
+def test_bounds_without_trees(spark):
+    rows = spark.createDataFrame([(100.0,), (-10.0,), (None,)], "predicted double")
+    assert [(r.lower, r.upper) for r in models.with_bounds(rows, None).collect()] == [
+        (85.0, pytest.approx(115)), (0.0, 0.0), (0.0, 0.0)]
+
+
+def test_weather_and_events_are_those_of_the_day_before(spark):
+    measures = features.WEATHER_MEASURES + features.EVENT_MEASURES
+    rows = spark.createDataFrame([(1, dt.date(2025, 1, d), d) for d in (1, 2, 5)], "site_id long, date date, v int")
+    found = features.known_before(rows.select("*", *[F.col("v").alias(c) for c in measures])).orderBy("date").collect()
+    assert all([r[c] for r in found] == [None, 1, 2] for c in measures)
+
+
+def test_forecast_of_a_past_day_ignores_what_followed(spark, sf_small, tmp_path, monkeypatch):
+    """The same forecasts from tables cut at that day; few small trees, as only equality matters."""
+    monkeypatch.setattr(models, "TREES", {"maxIter": 2, "maxDepth": 2})
+    monkeypatch.setattr(models.GBTParams, "__init__", lambda self: setattr(self, "values", dict(models.TREES)))
+    origin = "2024-12-04"
+    cut = {"detector_volumes": "qt_interval_count", "site_weather": "obs_date", "local_events": "event_date",
+           "public_holidays": None, "school_breaks": None}
+    for name, day in cut.items():
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        (rows.where(F.col(day) <= origin) if day else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    whole, before = (modelling.forecast_origin(spark, folder, origin).orderBy("site_id", "horizon_days").collect()
+                     for folder in (sf_small, str(tmp_path)))
+    assert len(whole) == len(before) > 0 and {r.horizon_days for r in whole} == {1, 7, 14, 28}
+    for a, b in zip(whole, before):
+        assert a[:3] == b[:3] and a[3:6] == pytest.approx(b[3:6]) and b.actual_volume is None
+        assert 0 <= a.prediction_lower <= a.prediction_upper
+    assert any(r.actual_volume is not None for r in whole)

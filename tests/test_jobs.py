@@ -2,7 +2,7 @@
 
 import pytest
 
-from loopcount.plans import evaluation, features, network, serving, sources
+from loopcount.plans import evaluation, features, network, panel, serving, sources
 from tests.oracle import assert_same
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     (features.calendar_features, features.CALENDAR_FEATURES_SQL),
     (features.holiday_features, features.HOLIDAY_FEATURES_SQL),
     (features.external_features, features.EXTERNAL_FEATURES_SQL),
+    (features.event_impact, features.EVENT_IMPACT_SQL),
     (features.lead_target, features.LEAD_TARGET_SQL),
     (evaluation.temporal_split, evaluation.TEMPORAL_SPLIT_SQL),
     (evaluation.seasonal_naive, evaluation.SEASONAL_NAIVE_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (serving.mape_summary, serving.MAPE_SUMMARY_SQL),
     (serving.last_n_days, serving.LAST_N_DAYS_SQL),
     (serving.backfill_actuals, serving.BACKFILL_ACTUALS_SQL),
+    (panel.detector_outages, panel.DETECTOR_OUTAGES_SQL),
     (sources.csv_file_date, sources.CSV_FILE_DATE_SQL),
     (sources.validate_header, sources.VALIDATE_HEADER_SQL),
     (sources.ingestion_summary, sources.INGESTION_SUMMARY_SQL),
@@ -45,7 +47,7 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), sql, sf_mid, rel=1e-9, abs_=1e-9)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[0], CASES[13], CASES[17], CASES[25]],
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[14], CASES[18], CASES[27]],
                          ids=["lag_features", "daily_correlation", "site_forecasts", "backfill_actuals"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir, rel=1e-9, abs_=1e-9)
