@@ -204,16 +204,21 @@ def sites_geojson(sites: DataFrame) -> DataFrame:
             .select("site_id", feature.alias("feature")))
 
 
+def pairs_with_places(edges: DataFrame, sites: DataFrame) -> DataFrame:
+    """Network pairs with the coordinates of both ends."""
+    ca = sites.select(F.col("site_id").alias("site_a"), F.col("latitude").alias("lat_a"),
+                      F.col("longitude").alias("lon_a"))
+    cb = sites.select(F.col("site_id").alias("site_b"), F.col("latitude").alias("lat_b"),
+                      F.col("longitude").alias("lon_b"))
+    return edges.join(ca, "site_a", "left").join(cb, "site_b", "left")
+
+
 def correlation_list(edges: DataFrame, sites: DataFrame, min_pearson: float = 0.8,
                      limit: int = 500) -> DataFrame:
     """Strongest network pairs with both ends' coordinates, ranked, first ``limit``."""
     order = [F.col("pearson_daily").desc(), F.col("site_a").asc(), F.col("site_b").asc()]
     top = edges.where(F.col("pearson_daily") >= min_pearson).orderBy(*order).limit(limit)
-    ca = sites.select(F.col("site_id").alias("site_a"), F.col("latitude").alias("lat_a"),
-                      F.col("longitude").alias("lon_a"))
-    cb = sites.select(F.col("site_id").alias("site_b"), F.col("latitude").alias("lat_b"),
-                      F.col("longitude").alias("lon_b"))
-    j = top.join(ca, "site_a", "left").join(cb, "site_b", "left")
+    j = pairs_with_places(top, sites)
     return j.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                     "site_a", "site_b", "pearson_daily", "cosine_hourly", "lag_minutes",
                     "lat_a", "lon_a", "lat_b", "lon_b")

@@ -62,13 +62,14 @@ def interval_times(slots: DataFrame, slot_col: str = "interval_num") -> DataFram
 def readings_wide(readings: DataFrame) -> DataFrame:
     """Inverse of ``readings_long``: one wide row per (site, date, detector, region).
 
-    Slots without a reading come back as NULL. Pivot values are listed, so Spark
-    needs no extra pass to find them.
+    Slots without a reading come back as NULL. A reading that comes again counts once; of
+    different ones for a slot the largest stays. Pivot values are listed, so Spark needs no
+    extra pass to find them.
     """
     keys = ["site_id", "date", "detector", "region"]
     wide = (readings.groupBy(*keys)
             .pivot("interval_num", list(range(SLOTS_PER_DAY)))
-            .agg(F.sum("volume")))
+            .agg(F.max("volume")))
     return wide.select(*keys, *[F.col(str(n)).cast("short").alias(SLOT_COLUMNS[n])
                                 for n in range(SLOTS_PER_DAY)])
 

@@ -291,6 +291,10 @@ def modelling_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.createDataFrame(written, "table_name string, n_rows long")
 
 
+#: Correlation from which on a pair of sites is exported; the dashboard filters further.
+EXPORTED_PEARSON = 0.5
+
+
 def export_site_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dashboard answers as JSON files: overview, sites, models, metrics, per-site detail.
 
@@ -311,7 +315,8 @@ def export_site_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     runs = read_model_runs(spark, data_dir)
     members = _materialized(clusters.kmeans_sites(profiles))
     edges = _materialized(network.correlation_network(
-        network.daily_correlation(daily, min_pearson=network.MIN_PEARSON), profiles, network.slot_series(volumes)))
+        network.daily_correlation(daily, min_pearson=EXPORTED_PEARSON), profiles, network.slot_series(volumes),
+        min_pearson=EXPORTED_PEARSON))
     outputs = {
         "sites": sites.drop("matched"),
         "models": dashboard.model_list(runs),
@@ -320,11 +325,11 @@ def export_site_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "overview": dashboard.overview_stats(sites, members, daily, fc, runs, edges),
         "clusters": clusters.cluster_summary(members.select("site_id", "cluster_id"),
                                              members.select("site_id", "silhouette_score"), daily),
-        "correlations": dashboard.correlation_list(edges, sites),
+        "correlations": dashboard.pairs_with_places(edges, sites),
     }
     counts = []
     for name, df in outputs.items():
-        df.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, name))
+        df.write.mode("overwrite").json(os.path.join(out_dir, name))
         counts.append((name, spark.read.json(os.path.join(out_dir, name)).count()))
     recent = dashboard.last_n_days(daily, 90).groupBy("site_id").agg(
         F.array_sort(F.collect_list(F.struct("date", "total_volume", "peak_hour", "peak_hour_volume")))

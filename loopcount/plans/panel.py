@@ -38,6 +38,18 @@ READINGS_LONG_SQL = (
 )
 
 
+def readings_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings put back into one row per detector and day, repeated deliveries merged."""
+    return reshape.readings_wide(readings_long(spark, data_dir))
+
+
+READINGS_WIDE_SQL = (
+    "SELECT nb_scats_site AS site_id, qt_interval_count AS date, nb_detector AS detector, nm_region AS region, "
+    + ", ".join(f"max({c}) AS {c}" for c in SLOT_COLUMNS)
+    + " FROM detector_volumes GROUP BY ALL HAVING " + " OR ".join(f"max({c}) IS NOT NULL" for c in SLOT_COLUMNS)
+)
+
+
 def hour_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wide row: its 24 hourly sums and day total."""
     return reshape.hour_sums(read_volumes(spark, data_dir))

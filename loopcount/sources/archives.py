@@ -180,31 +180,46 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def zip_members(content: bytes) -> Iterator[tuple[str | None, zipfile.ZipInfo | None, zipfile.ZipFile | None]]:
-    """Every file of an archive by path, with the files of the zips inside it: (inner zip, entry, its zip).
+def open_zip(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or None if it cannot be opened."""
+    try:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        return None
+
+
+def members(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
+    """The files of an archive by path, without folders."""
+    return sorted((i for i in archive.infolist() if not i.is_dir()), key=lambda i: i.filename) if archive else []
+
+
+def _is_zip(info: zipfile.ZipInfo) -> bool:
+    return info.filename.lower().endswith(".zip")
+
+
+SINGLE_ZIPS_SCHEMA = "zip_name string, modified_at timestamp, inner_zip string, content binary"
+
+
+def _single_zips(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, modified, content in zip(batch["zip_name"], batch["modified_at"], batch["content"]):
+            archive = open_zip(content)
+            files = members(archive)
+            found = [(name, modified, info.filename, archive.read(info)) for info in files if _is_zip(info)]
+            if len(found) < len(files) or not files:
+                found.append((name, modified, None, content))
+            for row in found:  # one by one: each may be large
+                yield pd.DataFrame([row], columns=["zip_name", "modified_at", "inner_zip", "content"])
+
+
+def single_zips(files: DataFrame) -> DataFrame:
+    """Archives (zip_name, modified_at, content) and the zips inside them, one row each, dealt anew.
 
-    A zip that cannot be opened, the archive itself or one inside it, has no entry.
+    A yearly archive is so read by as many tasks as it has months. ``inner_zip`` is null for
+    an archive's own row, which it has if it holds files other than zips, or none at all.
     """
-    def opened(data: bytes) -> zipfile.ZipFile | None:
-        try:
-            return zipfile.ZipFile(io.BytesIO(data))
-        except zipfile.BadZipFile:
-            return None
-
-    outer = opened(content)
-    for info in sorted(outer.infolist(), key=lambda i: i.filename) if outer else []:
-        if info.is_dir():
-            continue
-        if not info.filename.lower().endswith(".zip"):
-            yield None, info, outer
-            continue
-        inner = opened(outer.read(info))
-        if inner is None:
-            yield info.filename, None, None
-        else:
-            for entry in sorted(inner.infolist(), key=lambda i: i.filename):
-                if not entry.is_dir():
-                    yield info.filename, entry, inner
+    return (files.select("zip_name", "modified_at", "content").mapInPandas(_single_zips, SINGLE_ZIPS_SCHEMA)
+            .repartition("zip_name", "inner_zip"))
 
 
 def _header_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> list[str] | None:
@@ -222,12 +237,13 @@ def _header_of(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> list[str] |
 def _list_archives(batches):
     for pdf in batches:
         rows = []
-        for name, modified, content in zip(pdf["zip_name"], pdf["modified_at"], pdf["content"]):
-            members = list(zip_members(content)) or [(None, None, None)]
-            for inner_name, entry, archive in members:
-                path = entry and entry.filename
-                rows.append((name, inner_name, path and path.rsplit("/", 1)[-1], path,
-                             entry and _header_of(archive, entry), entry.file_size if entry else 0, modified))
+        for name, modified, inner, content in zip(pdf["zip_name"], pdf["modified_at"], pdf["inner_zip"], pdf["content"]):
+            archive = open_zip(content)
+            listed = [info for info in members(archive) if inner or not _is_zip(info)]
+            rows += [(name, inner, info.filename.rsplit("/", 1)[-1], info.filename, _header_of(archive, info),
+                      info.file_size, modified) for info in listed]
+            if not listed:
+                rows.append((name, inner, None, None, None, 0, modified))
         yield pd.DataFrame(rows, columns=LISTING_SCHEMA.fieldNames())
 
 
@@ -235,10 +251,10 @@ def list_archives(files: DataFrame) -> DataFrame:
     """The listing of zip archives given as rows (zip_name, modified_at, content).
 
     Entries are read through once, so a damaged one shows no header and is never
-    loaded; ``entry_path`` is the entry's place in its zip. An archive that is empty
-    or cannot be opened keeps one row without an entry.
+    loaded; ``entry_path`` is the entry's place in its zip. A zip that is empty or
+    cannot be opened keeps one row without an entry.
     """
-    return files.select("zip_name", "modified_at", "content").mapInPandas(_list_archives, LISTING_SCHEMA)
+    return single_zips(files).mapInPandas(_list_archives, LISTING_SCHEMA)
 
 
 def archive_folder(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from loopcount.sources.archives import (
     first_delivery,
     list_archives,
     loadable_entries,
-    zip_members,
+    open_zip,
+    single_zips,
 )
 
 # The fixed 103-column CSV schema, applied by position.
@@ -114,49 +115,53 @@ def integrity_checks(volumes: DataFrame, manifest: DataFrame, sites: DataFrame,
 
 
 def read_volumes_csv(spark: SparkSession, paths) -> DataFrame:
-    """Plain daily CSV files with the fixed schema, by position, plus their file name.
+    """Plain daily CSV files with the fixed schema, plus their file name.
 
-    The header line is skipped, not trusted: columns are typed by position.
-    Files with a wrong header are dropped beforehand with
-    ``archives.header_checks`` on the delivery listing.
+    A file whose header does not name the expected columns in order stops the read; a field
+    that does not parse is NULL.
     """
-    df = (spark.read.schema(CSV_SCHEMA).option("header", True).option("enforceSchema", True)
+    df = (spark.read.schema(CSV_SCHEMA).option("header", True).option("enforceSchema", False)
           .option("mode", "PERMISSIVE").csv(paths))
     return df.select(F.col("_metadata.file_name").alias("source_file"), *CSV_SCHEMA.fieldNames())
 
 
-LINES_SCHEMA = "source_file string, line string"
 LINES_A_BATCH = 5000
 
 
-def _unpack(batches):
+def _extract(batches):
     for batch in batches:
         for content, wanted in zip(batch["content"].to_pylist(), batch["wanted"].to_pylist()):
-            names = {(w["inner_zip"], w["entry_path"]): w["entry_name"] for w in wanted}
-            for inner, entry, archive in zip_members(content):
-                name = entry and names.get((inner, entry.filename))
-                if not name:
-                    continue
-                with archive.open(entry) as file:
-                    lines = io.TextIOWrapper(file, "utf-8", errors="replace")
-                    next(lines, None)
-                    while chunk := list(islice(lines, LINES_A_BATCH)):
-                        text = [line.rstrip("\n") for line in chunk if line.strip()]
-                        yield pa.RecordBatch.from_pydict({"source_file": [name] * len(text), "line": text})
+            archive = open_zip(content)
+            for entry in wanted:
+                yield pa.RecordBatch.from_pydict({"source_file": [entry["entry_name"]],
+                                                  "data": [archive.read(entry["entry_path"])]})
+
+
+def _split_lines(batches):
+    for batch in batches:
+        for name, data in zip(batch["source_file"].to_pylist(), batch["data"].to_pylist()):
+            lines = io.TextIOWrapper(io.BytesIO(data), "utf-8", errors="replace")
+            next(lines, None)
+            while chunk := list(islice(lines, LINES_A_BATCH)):
+                text = [line.rstrip("\n") for line in chunk if line.strip()]
+                yield pa.RecordBatch.from_pydict({"source_file": [name] * len(text), "line": text})
 
 
 def unpack_volumes(files: DataFrame, entries: DataFrame) -> DataFrame:
     """The volume rows of the chosen entries of zip archives, with their source file.
 
-    ``files`` holds the archives (zip_name, content), ``entries`` the entries to load
-    (source_zip, inner_zip, entry_path, entry_name). An archive travels once, however many
-    of its entries are wanted, and its lines leave in small batches. Spark parses them
-    with the fixed schema, by position; a field that does not parse is NULL.
+    ``files`` holds the archives (zip_name, modified_at, content), ``entries`` the entries to
+    load (source_zip, inner_zip, entry_path, entry_name). The work is dealt out twice: first
+    the zips inside the archives, then the entries, so that even a single yearly archive is
+    read by many tasks. Spark parses the lines with the fixed schema, by position; a field
+    that does not parse is NULL.
     """
-    wanted = entries.groupBy(F.col("source_zip").alias("zip_name")).agg(
-        F.collect_list(F.struct("inner_zip", "entry_path", "entry_name")).alias("wanted"))
-    lines = (files.select("zip_name", "content").join(wanted, "zip_name").select("content", "wanted")
-             .mapInArrow(_unpack, LINES_SCHEMA))
+    wanted = entries.groupBy(F.col("source_zip").alias("zip_name"), F.col("inner_zip").alias("inner")).agg(
+        F.collect_list(F.struct("entry_path", "entry_name")).alias("wanted"))
+    needed = files.join(wanted.select("zip_name").distinct(), "zip_name", "left_semi")
+    zips = single_zips(needed).join(wanted, "zip_name").where(F.col("inner_zip").eqNullSafe(F.col("inner")))
+    lines = (zips.select("content", "wanted").mapInArrow(_extract, "source_file string, data binary")
+             .repartition("source_file").mapInArrow(_split_lines, "source_file string, line string"))
     return lines.select("source_file", F.from_csv("line", CSV_SCHEMA.simpleString()).alias("r")).select(
         "source_file", "r.*")
 

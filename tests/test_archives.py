@@ -152,3 +152,19 @@ def test_export_keeps_the_last_days(spark):
     daily = spark.range(300).selectExpr("id AS site_id", "date_add(date'2025-01-01', cast(id AS int)) AS date")
     assert sources.recent_daily(daily).agg({"site_id": "min"}).first()[0] == 299 - 180
     assert sources.recent_daily(daily.where("false")).count() == 0
+
+
+def test_plain_files_with_a_wrong_header_are_refused(spark, tmp_path):
+    (tmp_path / "VSDATA_20250101.csv").write_bytes(day_file("2025-01-01", 1, "many"))
+    rows = ingest.read_volumes_csv(spark, f"file:{tmp_path}").collect()
+    assert [(r.source_file, r.nb_scats_site, r.v00) for r in rows] == [
+        ("VSDATA_20250101.csv", 7, 1), ("VSDATA_20250101.csv", 7, None)]
+    swapped = HEADER.replace("V00,V01", "V01,V00")
+    (tmp_path / "VSDATA_20250102.csv").write_bytes(day_file("2025-01-02", 1, header=swapped))
+    with pytest.raises(Exception, match="header"):
+        ingest.read_volumes_csv(spark, f"file:{tmp_path}").collect()
+
+
+def test_a_yearly_archive_is_dealt_out(delivered):
+    zips = archives.single_zips(delivered.where("zip_name = 'counts_2025.zip'"))
+    assert sorted(r.inner_zip for r in zips.collect()) == ["VSDATA_202501.zip", "broken.zip"]

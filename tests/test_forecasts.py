@@ -1,6 +1,7 @@
 """Forecasts day by day and time-ordered folds, with formulas in place of fitted models."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -136,3 +137,30 @@ def test_forecast_of_a_past_day_ignores_what_followed(spark, sf_small, tmp_path,
         assert a[:3] == b[:3] and a[3:6] == pytest.approx(b[3:6]) and b.actual_volume is None
         assert 0 <= a.prediction_lower <= a.prediction_upper
     assert any(r.actual_volume is not None for r in whole)
+
+
+def test_guided_search_beats_chance():
+    """Errors made up as a bowl over the settings: after 15 trials each, over many searches."""
+    best = {"maxIter": 300, "maxDepth": 5, "stepSize": 0.1, "minInstancesPerNode": 10, "subsamplingRate": 0.85}
+
+    def error(settings):
+        return sum(abs(options.index(settings[n]) - options.index(best[n])) / len(options)
+                   for n, options in models.CHOICES.items())
+
+    def search(guided, seed):
+        rng, tried = random.Random(seed), []
+        for _ in range(15):
+            settings = models.propose(tried if guided else [], rng)
+            tried.append((settings, error(settings)))
+        return min(e for _, e in tried)
+
+    guided, chance = (np.mean([search(g, seed) for seed in range(60)]) for g in (True, False))
+    assert guided < 0.8 * chance
+
+
+def test_search_reports_every_trial(spark):
+    days = spark.range(60).selectExpr("id % 2 AS site_id", "date_add(date'2025-01-01', cast(id / 2 AS int)) AS date")
+    rows = days.select("*", (F.col("site_id") * 100 + 1).alias("total_volume"),
+                       *[F.col("site_id").alias(c) for c in models.FEATURES])
+    found = models.param_search(rows, rows, n_trials=2, parallelism=2).collect()
+    assert sorted(r.trial for r in found) == [1, 2] and found[0].val_mape <= found[1].val_mape < 50
