@@ -65,14 +65,16 @@ def correlation_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_edges(spark, data_dir)
 
 
-def lag_xcorr(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_xcorr(spark: SparkSession, data_dir: str, by_time: bool = False) -> DataFrame:
     """Best intraday alignment shift of each network pair."""
-    volumes = read_volumes(spark, data_dir)
-    daily = aggregates.daily_volumes(volumes)
-    corr = network.daily_correlation(daily, min_pearson=network.MIN_PEARSON)
-    profiles = aggregates.hourly_profile(volumes)
-    edges = network.correlation_network(corr, profiles, None)
-    return network.lag_xcorr(edges.select("site_a", "site_b"), network.slot_series(volumes))
+    edges = network_edges(spark, data_dir, with_lag=False)
+    return network.lag_xcorr(edges.select("site_a", "site_b"), network.slot_series(read_volumes(spark, data_dir)),
+                             by_time=by_time)
+
+
+def lag_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``lag_xcorr``, with the sites' counts matched by date and time, so that missing days do no harm."""
+    return lag_xcorr(spark, data_dir, by_time=True)
 
 
 def graph_degree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopcount.functions.columns import EXPECTED_HEADER
-from loopcount.operators import aggregates, quality
+from loopcount.operators import aggregates, clusters, evaluation, quality
+from loopcount.plans import network, serving
 from loopcount.session import cut_lineage, scratch_path
 from loopcount.sources import archives, coords, ingest
 from loopcount.sources.tables import (
@@ -176,13 +177,25 @@ def recent_daily(daily: DataFrame, days: int = DEPLOY_DAYS,
     return daily.where(F.col("date") >= effective)
 
 
-def export_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table cut to the last 180 days, as deployed."""
-    return recent_daily(aggregates.daily_volumes(read_volumes(spark, data_dir)))
+def export_recent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the copy that a dashboard is deployed with; returns its daily table.
 
-
-def write_deploy_copy(tables: dict[str, DataFrame], daily: DataFrame, out_dir: str) -> None:
-    """Write the dashboard tables in full and the daily table cut to recent days."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    recent_daily(daily).write.mode("overwrite").parquet(os.path.join(out_dir, "daily"))
+    Sites, clusters, models, forecasts, site metrics and correlations are copied in full, the
+    daily table from 180 days before its latest date on. By default the copy goes to a new
+    folder in the checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "deploy-copy")
+    volumes = read_volumes(spark, data_dir)
+    forecasts = read_table(spark, data_dir, "forecast_log")
+    tables = {
+        "sites": serving.geocoded_sites(spark, data_dir),
+        "clusters": clusters.kmeans_sites(cut_lineage(aggregates.hourly_profile(volumes))),
+        "models": read_table(spark, data_dir, "model_runs"),
+        "forecasts": forecasts,
+        "site_metrics": evaluation.site_metrics(forecasts),
+        "correlations": network.network_edges(spark, data_dir),
+        "daily": recent_daily(cut_lineage(aggregates.daily_volumes(volumes))),
+    }
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(out_dir, name))
+    return spark.read.parquet(os.path.join(out_dir, "daily"))

@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 CASES = [
     (panel.daily_volumes, panel.DAILY_VOLUMES_SQL),
     (panel.readings_long, panel.READINGS_LONG_SQL),
+    (panel.readings_wide, panel.READINGS_WIDE_SQL),
     (panel.hour_sums, panel.HOUR_SUMS_SQL),
     (panel.hourly_volumes, panel.HOURLY_VOLUMES_SQL),
     (panel.site_dimension, panel.SITE_DIMENSION_SQL),

@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loopcount.operators import calendar, network, quality
 from loopcount.functions.columns import EXPECTED_HEADER, SLOT_COLUMNS
-from loopcount.plans import serving, sources
+from loopcount.plans import modelling, serving, sources
 from loopcount.sources import ingest, model_tables
 from loopcount.streaming import ingest_stream
 from tests.test_archives import LOADED, delivered, state
@@ -143,3 +144,31 @@ def test_clustering_equals_a_count_of_all_neighbour_pairs(spark):
             for n, v in near.items()}
     found = {r.site_id: r.clustering_coeff for r in network.clustering_coeff(edges).collect()}
     assert found == pytest.approx(want)
+
+
+def test_a_shift_is_found_although_days_are_missing(spark):
+    """Counts made up at random; site 2 counts the same as site 1, three quarter-hours later."""
+    rng = np.random.default_rng(2)
+    counts = rng.integers(0, 50, 96 * 30)
+    rows = [(site, 1, dt.date(2025, 1, d + 1), *map(int, np.roll(counts, 3 * (site == 2))[96 * d:96 * d + 96]))
+            for site, gaps in ((1, {3, 9, 10}), (2, {5, 20})) for d in range(30) if d not in gaps]
+    volumes = spark.createDataFrame(rows, "site_id long, detector short, date date, " + ", ".join(f"{c} int" for c in SLOT_COLUMNS))
+    pairs = spark.createDataFrame([(1, 2), (1, 9)], "site_a long, site_b long")
+    found = network.lag_xcorr(pairs, network.slot_series(volumes), by_time=True).collect()
+    assert {(r.site_b, r.b_follows_a_minutes) for r in found} == {(2, 45), (9, 0)}
+
+
+def test_deployment_copy(spark, sf_mid, tmp_path):
+    daily = sources.export_recent(spark, sf_mid, f"file:{tmp_path}/copy")
+    last = spark.read.parquet(f"{sf_mid}/detector_volumes.parquet").agg(F.max("qt_interval_count")).first()[0]
+    assert daily.agg(F.min("date")).first()[0] >= last - dt.timedelta(days=180)
+    assert {p.name for p in (tmp_path / "copy").iterdir()} == {
+        "sites", "clusters", "models", "forecasts", "site_metrics", "correlations", "daily"}
+    members = spark.read.parquet(f"file:{tmp_path}/copy/clusters")
+    assert members.count() == members.select("site_id").distinct().count() > 0
+
+
+def test_dashboard_answers_as_json(spark, sf_mid, tmp_path):
+    written = {r.output: r.n_rows for r in modelling.export_site_json(spark, sf_mid, f"file:{tmp_path}/json").collect()}
+    assert set(written) == {"sites", "models", "metrics", "forecasts", "overview", "clusters", "correlations", "site"}
+    assert written["overview"] == 1 and written["site"] <= written["sites"]
