@@ -19,20 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 20_000
+
+#: Parts of a period at least, and for each source on average, so that small weights keep their ratio.
 PERIOD_PARTS = 200
+PARTS_A_SOURCE = 10
+
 TEMPERATURE = 0.7
 
 
-def tempered_parts(documents: DataFrame, temperature: float = TEMPERATURE,
-                   total: int = PERIOD_PARTS) -> DataFrame:
-    """``source`` and ``parts``: weights that even out sizes, as parts of about ``total``.
+def tempered_parts(documents: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """``source`` and ``parts``: weights that even out sizes, as whole parts of a period.
 
     A source's weight is its number of characters to the power ``temperature``: 1 keeps
-    natural shares, 0 gives all the same. Every source gets at least one part.
+    natural shares, 0 gives all the same. Every source gets at least one part; the period
+    grows with the number of sources.
     """
     sizes = documents.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
         F.pow(F.sum(F.coalesce(F.length("text"), F.lit(0))) + 1, F.lit(temperature)).alias("w"))
-    share = F.col("w") / F.sum("w").over(Window.partitionBy())  # one row per source
+    every = Window.partitionBy()  # one row per source
+    share = F.col("w") / F.sum("w").over(every)
+    total = F.greatest(F.lit(PERIOD_PARTS), PARTS_A_SOURCE * F.count("*").over(every))
     return sizes.select("source", F.greatest(F.lit(1), F.round(share * total)).cast("long").alias("parts"))
 
 

@@ -91,10 +91,9 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
     multiples = F.array(*[level / F.lit(USUAL_LIMITS[name]) for name, level in levels.items()])
     judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counted = cut_lineage(
-        documents.select("doc_id", F.col(stratum).alias("stratum"),
-                         text_counts("text").alias("_counts"))
+        documents.select("doc_id", F.col(stratum).alias("stratum"), "text").join(judged, "doc_id")
+        .select("stratum", "quality", text_counts("text").alias("_counts"))
         .where(~base_failed())
-        .join(judged, "doc_id")
         .select("stratum", "quality", multiples.alias("multiples"))
         .select("stratum", "quality", F.explode(F.expr(f"""
             transform(sequence(1, {n_sets}), rules -> struct(rules, array_max(transform(multiples,

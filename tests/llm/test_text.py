@@ -208,3 +208,29 @@ def test_quality_model_on_held_out_documents(spark):
     none = spark.createDataFrame([(9, 1), (1, None)], "doc_id long, quality int")
     scores = quality_model.score_quality(documents, quality_model.learn_quality(documents, none))
     assert [r.score for r in scores.collect()] == [0.5] * 3
+
+
+def test_weights_hold_with_many_sources(spark):
+    """One of 1,000 made-up sources has a third of all text."""
+    rows = [(i, "x" * (5000 if i == 0 else 10), f"s{i}") for i in range(1000)]
+    parts = {r.source: r.parts for r in mixing.tempered_parts(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    weight = 5001 ** 0.7 / (5001 ** 0.7 + 999 * 11 ** 0.7)
+    assert parts["s0"] / sum(parts.values()) == pytest.approx(weight, abs=0.01)
+
+
+def test_pipeline_keeps_the_order_of_the_mix(spark, corpus, corpus_rows, tmp_path):
+    import corpus_pipeline
+
+    assert [name for name, _ in corpus_pipeline.STAGES][-2:] == ["source_mix", "packing"]
+    corpus.write.parquet(f"file:{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"file:{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, f"file:{tmp_path}").collect()
+    kept = {p.doc_id for p in packed}
+    assert kept and kept <= {row[0] for row in corpus_rows}
+
+    mixed = spark.range(4000).selectExpr("id AS doc_id", "'word' AS text").repartitionByRange(5, "doc_id")
+    mixed.sortWithinPartitions("doc_id").write.parquet(f"file:{tmp_path}/mixed")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"file:{tmp_path}/mixed"), "").collect()
+    order = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert order == list(range(4000))
