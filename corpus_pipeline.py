@@ -7,6 +7,7 @@ checkpoint folder and read again, so that a lost executor never repeats earlier
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loopcount.llm import exact_dedup, mixing, packing, quality_rules, simhash
 from loopcount.session import scratch_path
@@ -35,8 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the documents, packed into training sequences."""
-    return packing.pack(docs)
+    """Token ids of the documents, packed into training sequences in the order of the mix.
+
+    That order is the one of the stored files and of the rows in them, so ``docs`` must have
+    been read from files.
+    """
+    place = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return packing.pack(place.repartitionByRange("_file", "_row").sortWithinPartitions("_file", "_row"))
 
 
 STAGES = [
