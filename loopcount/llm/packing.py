@@ -142,7 +142,7 @@ class OpenSequences:
 
 
 def pack(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS,
-         open_sequences: int = OPEN_SEQUENCES, end_token: int = 0) -> DataFrame:
+         open_sequences: int = OPEN_SEQUENCES, end_token: int = 0, keep_words: bool = True) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, tokens, sequence_id, offset.
 
     Every document becomes its token ids and ``end_token`` (so a null or empty text is one
@@ -150,14 +150,16 @@ def pack(documents: DataFrame, tokenizer: str | None = None, size: int = SEQUENC
     last one shorter; others stay whole. ``tokens`` holds the ids as little-endian 32-bit
     numbers; laid at ``offset`` in its sequence, each piece follows the previous without a
     gap. Repeated rows are packed each. ``tokenizer`` is a file of a tokenizer that drops
-    white space; by default the word tokenizer in the folder ``$TOKENIZER_DIR``.
+    white space; by default the word tokenizer in the folder ``$TOKENIZER_DIR``. With
+    ``keep_words`` Python workers hold on to the tokens of known words between tasks, which
+    saves time and takes some 200 MB each for as long as they live.
     """
     path = tokenizer or default_tokenizer()
     end = np.array([end_token], dtype="<u4").tobytes()
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(path)
+        words = word_tokenizer(path) if keep_words else WordTokenizer(path)
         bins = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 36)
         names = ["doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset"]
         types = [None, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
