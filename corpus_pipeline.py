@@ -39,10 +39,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Token ids of the documents, packed into training sequences in the order of the mix.
 
     That order is the one of the stored files and of the rows in them, so ``docs`` must have
-    been read from files.
+    been read from files. Words are forgotten after each task, as other stages need the memory.
     """
     place = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return packing.pack(place.repartitionByRange("_file", "_row").sortWithinPartitions("_file", "_row"))
+    return packing.pack(place.repartitionByRange("_file", "_row").sortWithinPartitions("_file", "_row"), keep_words=False)
 
 
 STAGES = [
