@@ -3,8 +3,9 @@
 All templates go into one suffix automaton of their words. A text streams through it word by
 word; at each word the automaton holds the longest stretch of any template that ends there.
 Long stretches of the same template, in its order and close to each other, are chained into
-a span, and a span that covers enough of the template is a find. Phrases that name a licence
-are short templates and count wherever they stand in full.
+a span, and a span that covers enough of the template is a find, unless it lies inside another
+one. Templates are whole notices and those of their parts that are also quoted alone, such as
+disclaimers. Phrases that name a licence are short templates and count wherever they stand in full.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopcount.llm.licence_texts import NAMES, TEXTS
+from loopcount.llm.licence_texts import NAMES, PARTS, TEXTS
 
 MATCH_WORDS = 5
 GAP_WORDS = 30
@@ -107,9 +108,22 @@ class SuffixAutomaton:
 
 @cache
 def automaton() -> tuple[SuffixAutomaton, list[str]]:
-    labels = list(TEXTS)
-    return SuffixAutomaton([words_of(TEXTS[label]) for label in labels],
-                           [(words_of(name), label) for name, label in NAMES.items()]), labels
+    templates = [*TEXTS.items(), *PARTS]
+    return SuffixAutomaton([words_of(text) for _, text in templates],
+                           [(words_of(name), label) for name, label in NAMES.items()]), [t[0] for t in templates]
+
+
+def outermost(spans: list[dict]) -> list[dict]:
+    """The spans that lie in no other, by position; of equal ones the one with the most covered words.
+
+    ``size``, the words of the template, is left out of the result.
+    """
+    kept, end = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["words"], -s["covered"] * s["size"], -s["covered"])):
+        if span["start"] + span["words"] > end:
+            end = span["start"] + span["words"]
+            kept.append({name: value for name, value in span.items() if name != "size"})
+    return kept
 
 
 def find_licences(text: str | None) -> dict:
@@ -136,7 +150,8 @@ def find_licences(text: str | None) -> dict:
         first, end, _, covered = chains.pop(template)
         share = covered / machine.sizes[template]
         if share >= COVERED:
-            spans.append({"label": labels[template], "start": first, "words": end - first, "covered": share})
+            spans.append({"label": labels[template], "start": first, "words": end - first, "covered": share,
+                          "size": machine.sizes[template]})
 
     for at, length, state in longest:
         for template, stop in sorted(machine.ends[state]):
@@ -153,15 +168,14 @@ def find_licences(text: str | None) -> dict:
                 chains[template] = [at + 1 - length, at + 1, stop, length]
     for template in list(chains):
         close(template)
-    return {"n_words": len(words), "names": names, "spans": spans}
-
+    return {"n_words": len(words), "names": names, "spans": outermost(spans)}
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:
     """All documents with ``n_words``, ``names`` and ``spans``, in place of columns so named.
 
     ``names`` lists every place of a phrase that names a licence, ``spans`` every stretch of
-    text that covers at least half of a licence's notice, both by word position. A null or
+    text that covers at least half of a licence's notice or disclaimer, both by word position. A null or
     empty text has no words and no finds. Rows are scanned one by one, repeated ones too.
     """
     @F.pandas_udf("n_words long, names array<struct<label: string, start: long, words: long>>, "

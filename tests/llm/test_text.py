@@ -113,6 +113,23 @@ def test_licence_names_and_notices():
     assert licences.find_licences(None) == {"n_words": 0, "names": [], "spans": []}
 
 
+def test_each_notice_and_each_part_has_its_own_label():
+    for label, text in [*licences.TEXTS.items(), *licences.PARTS]:
+        spans = licences.find_licences("before " * 40 + text + " after" * 40)["spans"]
+        assert [(s["label"], s["start"], s["covered"]) for s in spans] == [(label, 40, 1.0)]
+    two = licences.find_licences(licences.TEXTS["isc"] + " x" * 50 + dict(licences.PARTS)["bsd"])["spans"]
+    assert [s["label"] for s in two] == ["isc", "bsd"]
+
+
+def test_licences_of_a_table(spark, no_documents):
+    rows = [(1, None, 5), (1, "", 5), (2, "MIT License", 6), (2, "MIT License", 6)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string, n_words int"))
+    assert found.columns == ["doc_id", "text", "n_words", "names", "spans"]
+    assert sorted((r.doc_id, r.n_words, len(r.names), len(r.spans)) for r in found.collect()) == [
+        (1, 0, 0, 0), (1, 0, 0, 0), (2, 2, 1, 0), (2, 2, 1, 0)]
+    assert licences.scan_licences(no_documents).count() == 0
+
+
 def test_longest_stretches_equal_brute_force():
     templates = ["a b a b c", "b c a b", "c c c"]
     machine = licences.SuffixAutomaton([t.split() for t in templates], [(["b", "c"], "bc")])
