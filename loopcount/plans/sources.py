@@ -11,7 +11,7 @@ from loopcount.functions.columns import EXPECTED_HEADER
 from loopcount.operators import aggregates, clusters, evaluation, quality
 from loopcount.plans import network, serving
 from loopcount.session import cut_lineage, scratch_path
-from loopcount.sources import archives, coords, ingest
+from loopcount.sources import archives, coords, ingest, redeliveries
 from loopcount.sources.tables import (
     read_archive_entries,
     read_site_locations,
@@ -93,6 +93,11 @@ def load_archives(spark: SparkSession, data_dir: str, store: str | None = None)
     return manifest
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day totals that a later delivery of the same file changed."""
+    return redeliveries.delivery_changes(read_table(spark, data_dir, "archive_files"))
+
+
 def rebuild_tables(volumes: DataFrame, store: str) -> None:
     """Replace the site, daily and health tables; missing days are filled with the site's mean.
 

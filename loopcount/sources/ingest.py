@@ -147,22 +147,29 @@ def _split_lines(batches):
                 yield pa.RecordBatch.from_pydict({"source_file": [name] * len(text), "line": text})
 
 
-def unpack_volumes(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """The volume rows of the chosen entries of zip archives, with their source file.
+def entry_lines(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines below the header of the chosen entries of zip archives (source_file, line).
 
     ``files`` holds the archives (zip_name, modified_at, content), ``entries`` the entries to
     load (source_zip, inner_zip, entry_path, entry_name). The work is dealt out twice: first
     the zips inside the archives, then the entries, so that even a single yearly archive is
-    read by many tasks. Spark parses the lines with the fixed schema, by position; a field
-    that does not parse is NULL.
+    read by many tasks.
     """
     wanted = entries.groupBy(F.col("source_zip").alias("zip_name"), F.col("inner_zip").alias("inner")).agg(
         F.collect_list(F.struct("entry_path", "entry_name")).alias("wanted"))
     needed = files.join(wanted.select("zip_name").distinct(), "zip_name", "left_semi")
     zips = single_zips(needed).join(wanted, "zip_name").where(F.col("inner_zip").eqNullSafe(F.col("inner")))
-    lines = (zips.select("content", "wanted").mapInArrow(_extract, "source_file string, data binary")
-             .repartition("source_file").mapInArrow(_split_lines, "source_file string, line string"))
-    return lines.select("source_file", F.from_csv("line", CSV_SCHEMA.simpleString()).alias("r")).select(
+    return (zips.select("content", "wanted").mapInArrow(_extract, "source_file string, data binary")
+            .repartition("source_file").mapInArrow(_split_lines, "source_file string, line string"))
+
+
+def unpack_volumes(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The volume rows of the chosen entries of zip archives, with their source file.
+
+    Spark parses the lines with the fixed schema, by position; a field that does not parse is
+    NULL. See ``entry_lines`` for the arguments.
+    """
+    return entry_lines(files, entries).select("source_file", F.from_csv("line", CSV_SCHEMA.simpleString()).alias("r")).select(
         "source_file", "r.*")
 
 

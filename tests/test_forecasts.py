@@ -53,6 +53,19 @@ def test_each_forecast_feeds_the_next(spark):
                 assert got[site, day] == (ORIGIN + dt.timedelta(days=day), pytest.approx(series[-1]))
 
 
+def test_permuted_features_lower_the_score(spark):
+    rng = random.Random(3)
+    rows = spark.createDataFrame([(rng.random(), rng.random(), 7.0) for _ in range(2500)],
+                                 "lag_1 double, lag_7 double, month double")
+    rows = rows.withColumn("total_volume", F.expr("3 * lag_1 + lag_7")).repartition(3)
+    found = models.permutation_importance(formula("3 * lag_1 + lag_7"), rows, ["month", "lag_7", "lag_1"])
+    got = [(r["rank"], r.feature, r.importance_mean, r.importance_std) for r in found.orderBy("rank").collect()]
+    # A permuted part adds twice its variance to the error: of ten parts of variance, lag_1 has nine.
+    assert [g[:2] for g in got] == [(1, "lag_1"), (2, "lag_7"), (3, "month")]
+    assert [g[2] for g in got] == [pytest.approx(1.8, abs=0.1), pytest.approx(0.2, abs=0.05), pytest.approx(0)]
+    assert 0 < got[0][3] < 0.1
+
+
 def test_calendar_of_the_coming_days(spark):
     holidays = {dt.date(2025, 12, 31): {"is_public_holiday": 1}, dt.date(2026, 1, 6): {"is_public_holiday": 0}}
     model = formula("1000 * is_public_holiday + 100 * is_weekend + 10 * (quarter + 1) + day_of_week")
