@@ -147,20 +147,23 @@ def test_language_model_equals_slow_version(corpus, corpus_rows, no_documents):
     def tokens(text):
         return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
 
-    learnt = [r for r in corpus_rows if r[0] % 3 == 1 and r[0] % 2]
-    words, pairs = Counter(), Counter()
-    for row in learnt:
-        read = tokens(row[1])
-        words.update(read)
-        pairs.update(zip([None, *read], read))
+    words, pairs, triples = Counter(), Counter(), Counter()
+    for row in corpus_rows:
+        if row[0] % 2:
+            read = tokens(row[1])
+            words.update(read)
+            pairs.update(zip([None, *read], read))
+            triples.update(zip([None, *read], read, read[1:]))
     total, known = sum(words.values()), len(words)
     got = {r.doc_id: r for r in language_model.score_texts(
-        corpus, F.col("doc_id") % 2 == 1, strength=5.0, block_bytes=3000).collect()}
+        corpus, F.col("doc_id") % 2 == 1, strengths=(5.0, 2.0), block_bytes=3000).collect()}
     assert len(got) == len(corpus_rows)
     for doc_id, text, *_ in corpus_rows:
         read = tokens(text)
         alone = [(words[w] + 0.1) / (total + 0.1 * (known + 1)) for w in read]
         after = [(pairs[v, w] + 5 * p) / (words[v] + 5) for v, w, p in zip([None, *read], read, alone)]
+        after[1:] = [(triples[u, v, w] + 2 * p) / (pairs[u, v] + 2)
+                     for u, v, w, p in zip([None, *read], read, read[1:], after[1:])]
         r = got[doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(read), sum(w in words for w in read), total)
         assert r.base_score == pytest.approx(sum(map(math.log10, alone)))
