@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Weight of the shorter context in the probability after one word and after two.
-STRENGTHS = (300.0, 10.0)
+STRENGTHS = (500.0, 20.0)
 ADDED = 0.1
 
 #: Text in a block at most, on average; small corpora are dealt to all partitions as long as
@@ -114,13 +115,15 @@ def read_text(steps) -> float:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers stored byte place by byte place: leading bytes hardly change from one to the
-    next, so that the shuffle's compression removes them."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers compressed byte place by byte place, after one byte that tells their width."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return bytes([values.itemsize]) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, n).T).view(f"u{len(data) // n}").ravel()
+    width = data[0]
+    planes = pa.decompress(data[1:], decompressed_size=n * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(f"u{width}").ravel()
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
@@ -136,13 +139,15 @@ def _ask(rows: pd.DataFrame, ranges: int, bits: int) -> pd.DataFrame:
     filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pd.DataFrame({
         "block": rows["block"].iloc[0], "range": [i for i, _, _ in filled],
-        "hashes": [_packed(block.distinct[a:b]) for _, a, b in filled],
+        "size": [b - a for _, a, b in filled],
+        # Sorted hashes lie close together: their steps need fewer bytes.
+        "hashes": [_packed(np.diff(block.distinct[a:b], prepend=np.uint64(0))) for _, a, b in filled],
         "counts": [_packed(_narrow(counts[a:b])) for _, a, b in filled]})
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    sizes = [len(h) // 8 for h in rows["hashes"]]
-    hashes = np.concatenate([_unpacked(h, n) for h, n in zip(rows["hashes"], sizes)])
+    sizes = rows["size"].tolist()
+    hashes = np.concatenate([np.cumsum(_unpacked(h, n)) for h, n in zip(rows["hashes"], sizes)])
     counts = np.concatenate([_unpacked(c, n) for c, n in zip(rows["counts"], sizes)]).astype(np.int64)
     order = np.argsort(hashes)
     ranked = hashes[order]
@@ -156,7 +161,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     tokens = known.copy()
     known[0], tokens[0] = (words > 0).sum(), words.sum()
     return pd.DataFrame({
-        "block": rows["block"], "range": rows["range"], "size": sizes, "known": known, "tokens": tokens,
+        "block": rows["block"], "range": rows["range"], "size": rows["size"], "known": known, "tokens": tokens,
         "counts": [_packed(_narrow(totals[a:b])) for a, b in zip(cuts, cuts[1:])]})
 
 
@@ -181,7 +186,7 @@ def score_texts(documents: DataFrame, learnt: Column, strengths: tuple[float, fl
     answers = (
         dealt.groupBy("block")
         .applyInPandas(lambda rows: _ask(rows, blocks, bits),
-                       "block long, range long, hashes binary, counts binary")
+                       "block long, range long, size long, hashes binary, counts binary")
         .groupBy("range")
         .applyInPandas(_add_up, "block long, range long, size long, known long, tokens long, counts binary"))
     # All in one query, so that the dealt documents are shuffled once and read twice.
