@@ -156,11 +156,11 @@ def detector_health(volumes: DataFrame) -> DataFrame:
     Per-row statistics are reduced per detector before they are shuffled, then per
     site-day, so that a site with very many detectors never fills one task.
     """
-    stats = (volumes
-             .select("site_id", "date", "detector", *slot_stats())
-             .where(F.col("n") > 0))
+    stats = volumes.select("site_id", "date", "detector", *slot_stats())
+    # Empty days are left out after the sums: before them, the filter would count all slots again.
     per_detector = stats.groupBy("site_id", "date", "detector").agg(
-        F.sum("n").alias("n"), F.sum("z").alias("z"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"))
+        F.sum("n").alias("n"), F.sum("z").alias("z"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2")
+    ).where(F.col("n") > 0)
     stuck = (F.lit(4) * (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1"))
              < F.col("n") * F.col("n"))
     per_site_day = per_detector.groupBy("site_id", "date").agg(
