@@ -172,3 +172,19 @@ def test_dashboard_answers_as_json(spark, sf_mid, tmp_path):
     written = {r.output: r.n_rows for r in modelling.export_site_json(spark, sf_mid, f"file:{tmp_path}/json").collect()}
     assert set(written) == {"sites", "models", "metrics", "forecasts", "overview", "clusters", "correlations", "site"}
     assert written["overview"] == 1 and written["site"] <= written["sites"]
+
+
+def test_lags_of_linked_sites_in_blocks_by_neighbourhood(spark):
+    """Counts made up at random: three groups of linked sites whose histories have different lengths."""
+    rng = np.random.default_rng(8)
+    series = {site: rng.integers(0, 50, 96 * (2 + site % 4)) for site in range(1, 13)}
+    pairs = [(a, b) for a in series for b in series if a < b and a % 3 == b % 3]
+    rows = spark.createDataFrame([(site, s.tolist(), list(range(len(s) // 96))) for site, s in series.items()],
+                                 "site_id long, series array<long>, days array<int>")
+    links = spark.createDataFrame(pairs, "site_a long, site_b long")
+    for block_sites in (2, 4, 100):
+        found = {(r.site_a, r.site_b): r.lag_minutes for r in network.lag_xcorr(links, rows, block_sites).collect()}
+        assert found == {(a, b): network.best_lag_slots(series[a], series[b]) * 15 for a, b in pairs}
+    # Every group shares a block, so that a series travels once, however many sites there are.
+    blocks = network._neighbourhoods(links, 4).collect()
+    assert len({(r.site_id % 3, r.block) for r in blocks}) == 3
