@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loopcount.functions.columns import (
     SLOT_COLUMNS,
-    SLOTS_PER_DAY,
     day_sum,
     hour_array,
     slot_start_time,
@@ -63,13 +62,9 @@ def readings_wide(readings: DataFrame) -> DataFrame:
     """Inverse of ``readings_long``: one wide row per (site, date, detector, region).
 
     Slots without a reading come back as NULL. A reading that comes again counts once; of
-    different ones for a slot the largest stays. Pivot values are listed, so Spark needs no
-    extra pass to find them.
+    different ones for a slot the largest stays. All slots are filled in one aggregate, which
+    puts readings together before they are shuffled, so that wide rows travel, not readings.
     """
-    keys = ["site_id", "date", "detector", "region"]
-    wide = (readings.groupBy(*keys)
-            .pivot("interval_num", list(range(SLOTS_PER_DAY)))
-            .agg(F.max("volume")))
-    return wide.select(*keys, *[F.col(str(n)).cast("short").alias(SLOT_COLUMNS[n])
-                                for n in range(SLOTS_PER_DAY)])
-
+    return readings.groupBy("site_id", "date", "detector", "region").agg(
+        *[F.expr(f"max(CASE WHEN interval_num = {n} THEN volume END)").cast("short").alias(c)
+          for n, c in enumerate(SLOT_COLUMNS)])

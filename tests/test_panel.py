@@ -2,7 +2,9 @@
 
 import pytest
 
+from loopcount.operators import aggregates
 from loopcount.plans import panel
+from loopcount.sources.tables import read_volumes
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,3 +28,8 @@ def test_panel_job_matches_sql(spark, request, job, sql, where):
     large = job in (panel.readings_long, panel.hourly_volumes)
     n = assert_same(job(spark, data_dir), sql, data_dir, rel=1e-9, abs_=1e-9, large=large)
     assert n > 0
+
+
+def test_readings_travel_once_and_as_wide_rows(spark, sf_small, capsys):
+    panel.readings_wide(spark, sf_small).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
