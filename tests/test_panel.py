@@ -33,3 +33,10 @@ def test_panel_job_matches_sql(spark, request, job, sql, where):
 def test_readings_travel_once_and_as_wide_rows(spark, sf_small, capsys):
     panel.readings_wide(spark, sf_small).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_hourly_records_are_added_up_in_parts_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(aggregates, "HOURLY_ROWS_PER_TASK", 100, raising=False)
+    volumes = read_volumes(spark, sf_small)
+    parts = aggregates.hourly_volumes(volumes).rdd.getNumPartitions()
+    assert parts == volumes.count() // 100 + 1
