@@ -46,6 +46,17 @@ def test_each_horizon_has_its_own_model(spark):
         assert row.direct == pytest.approx(((row.date - START).days + row.site_id) % 5 * 100, abs=5)
 
 
+def test_small_parts_are_put_together_before_a_fit(spark, monkeypatch):
+    assert [models.fit_partitions(n, 12) for n in (0, 12_000, 229_492, 18_000_000)] == [1, 3, 12, 181]
+    parts = []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit",
+                        lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = panel(spark, [(site, 0, day, day % 2, day % 2 * 100) for site in range(3) for day in range(40)])
+    models.fit_gbt(rows.repartition(50), FEW_TREES)
+    assert parts == [1]
+
+
 def test_sites_of_one_shape_share_a_cluster(spark):
     def profile(site):
         peak = [7, 12, 18][site % 3]
