@@ -1,6 +1,7 @@
 """Fits with few trees on small made-up panels: clusters, horizons and site groups."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,13 @@ def test_small_parts_are_put_together_before_a_fit(spark, monkeypatch):
     assert parts == [1]
 
 
+def test_fits_side_by_side_keep_their_own_rows_and_labels(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=60)  # passed only by three fits at once
+    monkeypatch.setattr(models, "fit_gbt", lambda rows, params, label: together.wait() >= 0 and (rows, params, label))
+    assert models.fit_all({h: (f"rows {h}", f"target_{h}") for h in (1, 7, 14)}, FEW_TREES) == {
+        h: (f"rows {h}", FEW_TREES, f"target_{h}") for h in (1, 7, 14)}
+
+
 def test_sites_of_one_shape_share_a_cluster(spark):
     def profile(site):
         peak = [7, 12, 18][site % 3]
