@@ -188,3 +188,21 @@ def test_lags_of_linked_sites_in_blocks_by_neighbourhood(spark):
     # Every group shares a block, so that a series travels once, however many sites there are.
     blocks = network._neighbourhoods(links, 4).collect()
     assert len({(r.site_id % 3, r.block) for r in blocks}) == 3
+
+
+def test_series_are_compressed_where_rows_are_read_and_lags_stored(spark):
+    """Counts made up at random; every site has two detectors, whose rows come in any order."""
+    rng = np.random.default_rng(3)
+    counts = {(site, detector, day): rng.integers(0, 50, 96).tolist()
+              for site in (1, 2) for detector in (1, 2) for day in range(40)}
+    rows = [(s, d, dt.date(2025, 1, 1) + dt.timedelta(days=day), *map(int, c)) for (s, d, day), c in counts.items()]
+    volumes = spark.createDataFrame([rows[i] for i in rng.permutation(len(rows))],
+                                    "site_id long, detector short, date date, "
+                                    + ", ".join(f"{c} short" for c in SLOT_COLUMNS)).repartition(5)
+    series = network.slot_series(volumes)
+    for row in series.collect():
+        want = [a + b for day in range(40) for a, b in zip(*(counts[row.site_id, d, day] for d in (1, 2)))]
+        assert network._unpack(row.series).tolist() == want and len(row.series) < 2 * len(want)
+        assert row.days == list(range(row.days[0], row.days[0] + 40))
+    lags = network.lag_xcorr(spark.createDataFrame([(1, 2)], "site_a long, site_b long"), series)
+    assert lags.count() == 1 and "InPandas" not in lags._jdf.queryExecution().toString()
