@@ -7,32 +7,40 @@ from pyspark.sql import functions as F
 
 from loopcount.functions.columns import (
     SLOT_COLUMNS,
+    SLOTS_PER_DAY,
     day_sum,
     hour_array,
     slot_start_time,
     slot_timestamp,
-    slots_array,
 )
 
 
 def readings_long(volumes: DataFrame) -> DataFrame:
     """One row per detector and quarter-hour reading; empty (NULL) slots dropped.
 
-    A generator over the 96 slots of each row; the NULL filter sits straight on
-    top of it, so nothing is materialised for empty slots. Repeated input rows
-    give repeated readings.
+    A generator over the slots of each row; the NULL filter sits straight on top of it, so
+    nothing is materialised for empty slots. Repeated input rows give repeated readings.
+    Each half of the day is read by itself: with all 96 slots and the keys a row has more than
+    100 columns, from which on Spark by default no longer compiles a plan.
     """
+    half = SLOTS_PER_DAY // 2
+    return _readings_of(volumes, 0, half).unionAll(_readings_of(volumes, half, SLOTS_PER_DAY))
+
+
+def _readings_of(volumes: DataFrame, start: int, end: int) -> DataFrame:
+    """The readings of the slots from ``start`` up to, but not including, ``end``."""
     exploded = volumes.select(
         "site_id", "date", "detector", "region", "source_file",
-        F.posexplode(slots_array()).alias("interval_num", "volume"),
+        F.posexplode(F.array(*SLOT_COLUMNS[start:end])).alias("n", "volume"),
     ).where(F.col("volume").isNotNull())
+    interval_num = F.col("n") + start
     return exploded.select(
         "site_id",
         "date",
         "detector",
         "region",
-        F.col("interval_num").cast("int").alias("interval_num"),
-        slot_timestamp(F.col("date"), F.col("interval_num")).alias("ts"),
+        interval_num.alias("interval_num"),
+        slot_timestamp(F.col("date"), interval_num).alias("ts"),
         "volume",
         "source_file",
     )

@@ -40,3 +40,15 @@ def test_hourly_records_are_added_up_in_parts_of_bounded_size(spark, sf_small, m
     volumes = read_volumes(spark, sf_small)
     parts = aggregates.hourly_volumes(volumes).rdd.getNumPartitions()
     assert parts == volumes.count() // 100 + 1
+
+
+def test_readings_are_compiled_with_default_settings(spark, sf_small):
+    """Spark compiles no plan whose rows have more columns than ``maxFields``, 100 unless set otherwise."""
+    ours = spark.conf.get("spark.sql.codegen.maxFields")
+    spark.conf.set("spark.sql.codegen.maxFields", "100")
+    try:
+        plan = panel.readings_long(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.codegen.maxFields", ours)
+    generators = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert generators and all("*(" in line for line in generators)
