@@ -206,3 +206,12 @@ def test_series_are_compressed_where_rows_are_read_and_lags_stored(spark):
         assert row.days == list(range(row.days[0], row.days[0] + 40))
     lags = network.lag_xcorr(spark.createDataFrame([(1, 2)], "site_a long, site_b long"), series)
     assert lags.count() == 1 and "InPandas" not in lags._jdf.queryExecution().toString()
+
+
+def test_smooth_series_take_under_a_byte_a_slot():
+    """A made-up curve of large counts that change little from slot to slot, then the extremes."""
+    curve = 10_000 + np.cumsum(np.random.default_rng(5).integers(-9, 10, 96 * 200))
+    packed = network._pack(curve)
+    assert len(packed) < len(curve) and network._unpack(packed).tolist() == curve.tolist()
+    ends = np.array([0, -2, 2**63 - 1, -2**63, 5])
+    assert network._unpack(network._pack(ends)).tolist() == ends.tolist()
